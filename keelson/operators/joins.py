@@ -1,0 +1,24 @@
+"""Join helpers.
+
+``join_small`` broadcasts a side only after checking its row count; above the limit it
+falls back to a shuffle join (where adaptive execution still splits skewed keys).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting after the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` when its size is proven small."""
+    if fits_broadcast(small, max_rows):
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small, on, how)
