@@ -9,19 +9,24 @@ in ``spark.checkpoint.dir``, which every executor can reach.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name shared storage. Only a local session without
+    the setting (a developer run or a test) gets a fresh local folder of its own.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; keelson jobs write their outputs under it")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-shared-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; keelson jobs write their outputs under it")
     return path.rstrip("/")
 
 
@@ -44,11 +49,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and report the number of rows written.
 
-    The count is taken by an observation during the write, so the input is scanned once.
+    The count comes from the written files' Parquet footers, so the input is not
+    scanned a second time.
     """
-    obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists", partitions: int | None = None) -> DataFrame:

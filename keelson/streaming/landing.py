@@ -10,11 +10,11 @@ Stage layouts:
 
 * ``flat`` - any folder tree; ``_loaded_at`` is the file's modification time and
   ``_source_file`` its path.
-* ``arrival`` - ``<stage>/<arrival yyyyMMdd'T'HHmmssSSSSSS>/<scheme>/<bucket>/<key>``:
-  each delivery sits in a folder named by its arrival instant, below which the
-  original object URL is mirrored. ``_loaded_at`` is the arrival instant and
-  ``_source_file`` the original ``scheme://bucket/key``; a re-delivery of the same
-  object is a new arrival folder.
+* ``arrival`` - one file per delivery, named ``<arrival>~<scheme>~<bucket and key>``
+  where the arrival instant is ``yyyyMMdd'T'HHmmssSSSSSS`` and the key's ``/`` are
+  written as ``~`` (``...~s3~bucket~dir~key.csv`` for ``s3://bucket/dir/key.csv``). ``_loaded_at`` is the
+  arrival instant and ``_source_file`` the original URL; a re-delivery of the same
+  object is a new file. One flat folder keeps listing cheap on every file system.
 """
 
 from __future__ import annotations
@@ -34,17 +34,27 @@ CORRUPT = "_corrupt_record"
 MAX_FILES_PER_TRIGGER = 10_000
 MAX_BYTES_PER_TRIGGER = 1 << 30
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
-_ARRIVAL_PATH = r"^.*/(\d{8}T\d{12})/([^/]+)/(.+)$"
+
+
+def arrival_file_name(loaded_at, source_url: str) -> str:
+    """File name of one delivery in the ``arrival`` layout."""
+    stamp = loaded_at.strftime("%Y%m%dT%H%M%S%f") if loaded_at is not None else "unknown"
+    scheme, sep, rest = source_url.partition("://")
+    if not sep:
+        scheme, rest = "", source_url
+    return f"{stamp}~{scheme}~{rest.replace('/', '~')}"
 
 
 def file_lineage(layout: str) -> dict[str, Column]:
     path = F.col("_metadata.file_path")
     if layout == "arrival":
+        parts = r"^.*/(\d{8}T\d{12}|unknown)~([^~]*)~(.*)$"
+        stamp, scheme, rest = (F.regexp_extract(path, parts, i) for i in (1, 2, 3))
+        url = F.when(scheme != "", F.concat(scheme, F.lit("://"), F.regexp_replace(rest, "~", "/"))).when(
+            rest != "", F.regexp_replace(rest, "~", "/"))
         return {
-            "_loaded_at": F.to_timestamp_ntz(F.regexp_extract(path, _ARRIVAL_PATH, 1), F.lit(ARRIVAL_FORMAT)),
-            "_source_file": F.concat(
-                F.regexp_extract(path, _ARRIVAL_PATH, 2), F.lit("://"), F.regexp_extract(path, _ARRIVAL_PATH, 3)
-            ),
+            "_loaded_at": F.when(stamp.rlike(r"^\d"), F.to_timestamp_ntz(stamp, F.lit(ARRIVAL_FORMAT))),
+            "_source_file": url,
         }
     if layout == "flat":
         return {"_loaded_at": instant_to_ntz(F.col("_metadata.file_modification_time")), "_source_file": path}
@@ -52,18 +62,20 @@ def file_lineage(layout: str) -> dict[str, Column]:
 
 
 def read_stage_stream(spark: SparkSession, stage_path: str, fields, layout: str = "flat",
-                      max_files: int = MAX_FILES_PER_TRIGGER, glob: str = "*.csv") -> DataFrame:
+                      max_files: int = MAX_FILES_PER_TRIGGER, glob: str | None = None) -> DataFrame:
     """Newly arrived CSV files of a stage as a stream of text records with lineage columns."""
-    raw = (
+    reader = (
         spark.readStream.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files))
         .schema(all_text(fields, CORRUPT))
-        .csv(stage_path)
     )
+    if layout == "flat":
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob or "*.csv")
+    elif glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.csv(stage_path)
     cleaned = raw.withColumns({c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in fields})
     return cleaned.withColumns(file_lineage(layout))
 
