@@ -109,12 +109,16 @@ def split_order_amounts(spark: SparkSession, tables_dir: str, output_root: str |
 
 
 def route_order_dead_letters(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write loadable order records and dead letters to separate tables; return all rows with reasons."""
+    """Write loadable order records and dead letters to separate tables; return all rows with reasons.
+
+    The loadable table is ``<root>/dead_letter=false`` and the dead-letter table
+    ``<root>/dead_letter=true``.
+    """
     root = output_root or new_table_path(spark, "orders_routed")
-    routed = write_table(cleanse.route_order_dead_letters(TableSet(spark, tables_dir).orders_raw), f"{root}/routed")
-    write_table(routed.filter(~F.col("dead_letter")).drop("reason", "dead_letter"), f"{root}/orders_loadable")
-    write_table(routed.filter(F.col("dead_letter")), f"{root}/orders_dlq")
-    return routed
+    routed = cleanse.route_order_dead_letters(TableSet(spark, tables_dir).orders_raw)
+    # One pass writes both tables: <root>/dead_letter=false (loadable) and <root>/dead_letter=true.
+    routed.write.partitionBy("dead_letter").parquet(root)
+    return spark.read.parquet(root).select(*routed.columns)
 
 
 def conform_customers_to_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
