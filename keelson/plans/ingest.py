@@ -118,7 +118,7 @@ def route_order_dead_letters(spark: SparkSession, tables_dir: str, output_root:
     routed = cleanse.route_order_dead_letters(TableSet(spark, tables_dir).orders_raw)
     # One pass writes both tables: <root>/dead_letter=false (loadable) and <root>/dead_letter=true.
     routed.write.partitionBy("dead_letter").parquet(root)
-    return spark.read.parquet(root).select(*routed.columns)
+    return spark.read.schema(routed.schema).parquet(root).select(*routed.columns)
 
 
 def conform_customers_to_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
