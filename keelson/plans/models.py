@@ -66,9 +66,10 @@ latest AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY model_name, m
 healthy AS (SELECT DISTINCT model_name, model_version FROM latest
             WHERE coalesce(p95_latency_ms <= 1000, true) AND coalesce(avg_drift_score <= 0.15, true)
               AND coalesce(avg_quality_signal >= 0.80, true)),
-active AS (SELECT model_name, arg_max(model_version, (registered_at, model_version)) AS active_version,
-                  max(registered_at) AS active_at
-           FROM model_registry WHERE coalesce(is_active, false) GROUP BY model_name),
+active AS (SELECT model_name, model_version AS active_version, registered_at AS active_at
+           FROM model_registry WHERE coalesce(is_active, false)
+           QUALIFY row_number() OVER (PARTITION BY model_name
+                                      ORDER BY registered_at DESC NULLS LAST, model_version DESC) = 1),
 cand AS (SELECT r.model_name, r.model_version, r.registered_at FROM model_registry r
          JOIN healthy USING (model_name, model_version))
 SELECT a.model_name, a.active_version,

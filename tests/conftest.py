@@ -63,9 +63,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -79,8 +79,16 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
 
 
 def rows_of(df):
