@@ -62,15 +62,25 @@ def file_lineage(layout: str) -> dict[str, Column]:
 
 
 def read_stage_stream(spark: SparkSession, stage_path: str, fields, layout: str = "flat",
-                      max_files: int = MAX_FILES_PER_TRIGGER, glob: str | None = None) -> DataFrame:
-    """Newly arrived CSV files of a stage as a stream of text records with lineage columns."""
+                      max_files: int = MAX_FILES_PER_TRIGGER, max_bytes: int | None = None,
+                      glob: str | None = None) -> DataFrame:
+    """Newly arrived CSV files of a stage as a stream of text records with lineage columns.
+
+    A micro-batch takes at most ``max_files`` files, or, when ``max_bytes`` is given, at
+    most that many bytes (Spark's file source accepts one of the two limits at a time).
+    Quoted fields may span lines, so each file is parsed whole; small files are packed
+    into shared tasks.
+    """
     reader = (
         spark.readStream.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("maxFilesPerTrigger", str(max_files))
         .schema(all_text(fields, CORRUPT))
     )
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
     if layout == "flat":
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob or "*.csv")
     elif glob:

@@ -1,4 +1,4 @@
-"""Agent usage jobs against SQL statements; evaluation scoring against a plain-Python reference."""
+"""Agent usage jobs against SQL statements; evaluation scoring against the rules restated in plain Python."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def test_job_matches_sql(spark, duck, tables_dir, job, sql):
     assert_matches_sql(job(spark, tables_dir), duck, sql)
 
 
-# Plain-Python reference of the scoring rules.
+# The scoring rules restated in plain Python.
 
 def py_parse_reply(status, body):
     if status != 200:
@@ -77,7 +77,7 @@ def py_judge(output):
 WEIGHTS = {"correctness": Decimal("0.5"), "groundedness": Decimal("0.3"), "completeness": Decimal("0.2")}
 
 
-def reference_scores(duck):
+def expected_scores(duck):
     raw = duck.execute("SELECT DISTINCT run_id, question_id FROM raw_responses").fetchall()
     judge = duck.execute("SELECT DISTINCT run_id, question_id, criterion, output FROM judge_outputs").fetchall()
     best = {}
@@ -97,7 +97,7 @@ def reference_scores(duck):
     return scores
 
 
-def test_parse_agent_responses_matches_reference(spark, duck, tables_dir):
+def test_parse_agent_responses_matches_plain_python_rules(spark, duck, tables_dir):
     got = sorted(
         (r.run_id, r.question_id, r.content, tuple(r.tool_names), r.error)
         for r in jobs.parse_agent_responses(spark, tables_dir).collect()
@@ -110,8 +110,8 @@ def test_parse_agent_responses_matches_reference(spark, duck, tables_dir):
     assert got == want
 
 
-def test_parse_judge_scores_matches_reference(spark, duck, tables_dir):
-    want = reference_scores(duck)
+def test_parse_judge_scores_matches_plain_python_rules(spark, duck, tables_dir):
+    want = expected_scores(duck)
     got = {(r.run_id, r.question_id, r.criterion): (r.score, r.reason)
            for r in jobs.parse_judge_scores(spark, tables_dir).collect()}
     assert set(got) == set(want)
@@ -119,8 +119,8 @@ def test_parse_judge_scores_matches_reference(spark, duck, tables_dir):
         assert abs(got[key][0] - float(score)) < 1e-9 and got[key][1] == (None if reason is None else str(reason)), key
 
 
-def test_weighted_scores_match_reference(spark, duck, tables_dir):
-    scores = reference_scores(duck)
+def test_weighted_scores_match_plain_python_rules(spark, duck, tables_dir):
+    scores = expected_scores(duck)
     want = {}
     for (run, q, crit), (s, _) in scores.items():
         want[(run, q)] = want.get((run, q), Decimal(0)) + s * WEIGHTS[crit]
@@ -141,7 +141,7 @@ def latest_replies(duck):
     return {k: (v[1], v[2]) for k, v in best.items()}
 
 
-def test_tool_call_correct_matches_reference(spark, duck, tables_dir):
+def test_tool_call_correct_matches_plain_python_rules(spark, duck, tables_dir):
     questions = {}
     for qid, question, tool in duck.execute("SELECT id, question, expected_tool FROM ground_truth ORDER BY id, question").fetchall():
         questions.setdefault(qid, tool)
