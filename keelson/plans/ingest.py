@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from keelson.operators import changes, cleanse, marts
+from keelson.operators.joins import join_small
 from keelson.schemas import CUSTOMERS, CUSTOMERS_RAW, ORDERS, ORDERS_RAW
 from keelson.sources import TableSet, new_table_path, overwrite_table, write_json_lines, write_table
 from keelson.streaming.incremental import (
@@ -194,8 +195,8 @@ def refresh_mart(stored: DataFrame, customers: DataFrame, orders: DataFrame, as_
         changes.recent_keys(stored, "last_order_date", cutoff)
     ).distinct()
     fresh = marts.build_customer_mart(
-        customers.join(selected, "customer_id", "left_semi"),
-        orders.join(selected, "customer_id", "left_semi"),
+        join_small(customers, selected, "customer_id", "left_semi"),
+        join_small(orders, selected, "customer_id", "left_semi"),
         as_of,
     )
     return write_table(changes.incremental_mart(stored, fresh, selected), output_path)

@@ -1,0 +1,15 @@
+"""Both merge strategies (broadcast winners, full outer join) give the same next state."""
+
+from __future__ import annotations
+
+from keelson.operators import changes
+from keelson.sources import TableSet
+from tests.conftest import rows_of
+
+
+def test_broadcast_and_shuffle_merges_agree(spark, tables_dir):
+    t = TableSet(spark, tables_dir)
+    small = changes.merge_customers(t.customers, t.customers_raw)
+    large = changes.merge_customers(t.customers, t.customers_raw, broadcast_rows=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(small) == rows_of(large)
