@@ -21,7 +21,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import date_lit
@@ -32,24 +32,21 @@ FEATURES = ("recency_days", "orders_90d", "value_90d", "cancelled_90d", "returne
 HORIZON_DAYS = 30
 
 
-def snapshot_index(day: Column, origin: str, every_days: int) -> Column:
-    return F.floor(F.datediff(day, date_lit(origin)) / F.lit(every_days)).cast("int")
-
-
 def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end: str,
                        every_days: int = 7, window_days: int = 90) -> DataFrame:
     """Features and churn label per (customer, snapshot day) with an order in the trailing window."""
     o = orders.filter(F.col("order_date").isNotNull() & (F.col("order_date") <= date_lit(end)))
-    first = snapshot_index(F.col("order_date"), origin, every_days)
+    offset = F.datediff("order_date", date_lit(origin))
     # Snapshot days s with order_date <= s < order_date + window_days see the order in their window.
     within = o.select(
         "customer_id", "order_date", "total_amount", "status",
         F.explode(F.sequence(
-            F.greatest(F.ceil(F.datediff("order_date", date_lit(origin)) / F.lit(every_days)).cast("int"), F.lit(0)),
-            first + F.lit(window_days // every_days),
+            F.greatest(F.ceil(offset / F.lit(every_days)).cast("int"), F.lit(0)),
+            F.floor((offset + F.lit(window_days - 1)) / F.lit(every_days)).cast("int"),
         )).alias("k"),
     ).withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).filter(
-        (F.col("snapshot_day") >= F.col("order_date"))
+        (F.col("k") >= 0)
+        & (F.col("snapshot_day") >= F.col("order_date"))
         & (F.col("snapshot_day") < F.date_add(F.col("order_date"), window_days))
         & (F.col("snapshot_day") <= F.date_sub(date_lit(end), HORIZON_DAYS))
     )
@@ -69,7 +66,8 @@ def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end
         )).alias("k"),
         "order_date",
     ).withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).filter(
-        (F.col("snapshot_day") < F.col("order_date"))
+        (F.col("k") >= 0)
+        & (F.col("snapshot_day") < F.col("order_date"))
         & (F.col("order_date") <= F.date_add(F.col("snapshot_day"), HORIZON_DAYS))
     ).select("customer_id", "snapshot_day").distinct().withColumn("_active_next", F.lit(True))
     since = customers.groupBy("customer_id").agg(F.min("created_at").alias("_created_at"))
@@ -124,3 +122,56 @@ def train_churn_risk_model(spark: SparkSession, tables_dir: str, origin: str = "
     )
     nxt = models.register_models(registry, new, f"{end} 00:00:00", "churn_trainer")
     return write_table(nxt, f"{root}/model_registry")
+
+
+# Risk bands of a churn probability.
+RISK_BANDS = ((0.7, "high"), (0.4, "medium"))
+
+
+def current_features(customers: DataFrame, orders: DataFrame, day: str, window_days: int = 90) -> DataFrame:
+    """Features as of ``day`` for customers with an order in the trailing window (one aggregate per customer)."""
+    d = date_lit(day)
+    recent = orders.filter(
+        F.col("order_date").isNotNull() & (F.col("order_date") <= d) & (F.col("order_date") > F.date_sub(d, window_days)))
+    feats = recent.groupBy("customer_id").agg(
+        F.min(F.datediff(d, "order_date")).alias("recency_days"),
+        F.count(F.lit(1)).alias("orders_90d"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("value_90d"),
+        F.count_if(F.col("status") == "CANCELLED").alias("cancelled_90d"),
+        F.count_if(F.col("status") == "RETURNED").alias("returned_90d"),
+    )
+    since = customers.groupBy("customer_id").agg(F.min("created_at").alias("_created_at"))
+    return feats.join(since, "customer_id", "left").select(
+        "customer_id", d.alias("snapshot_day"), *FEATURES[:-1],
+        F.coalesce(F.datediff(d, F.col("_created_at").cast("date")), F.lit(0)).cast("double").alias("tenure_days"),
+    )
+
+
+def score_churn(model, features: DataFrame) -> DataFrame:
+    """Churn probability and risk band per customer from a fitted pipeline."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(features).withColumn(
+        "churn_probability", vector_to_array(F.col("probability")).getItem(1))
+    band = None
+    for threshold, name in RISK_BANDS:
+        cond = F.col("churn_probability") >= threshold
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return scored.select("customer_id", "snapshot_day", "churn_probability", band.otherwise(F.lit("low")).alias("risk_band"))
+
+
+def customer_churn_scores(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01",
+                          output_root: str | None = None) -> DataFrame:
+    """Train the churn model, then score every customer active in the last 90 days as of ``as_of``.
+
+    Writes the scores under the shared folder for the dashboard and returns them.
+    """
+    from pyspark.ml import PipelineModel
+
+    root = output_root or new_table_path(spark, "customer_churn_scores")
+    registry = train_churn_risk_model(spark, tables_dir, end=as_of[:10], output_root=f"{root}/training")
+    newest = registry.filter((F.col("model_name") == "churn_risk") & (F.col("registered_by") == "churn_trainer"))
+    model = PipelineModel.load(newest.select("artifact_uri").first()["artifact_uri"])
+    t = TableSet(spark, tables_dir)
+    features = current_features(t.customers, cleanse.load_orders(t.orders_raw), as_of[:10])
+    return write_table(score_churn(model, features), f"{root}/scores")
