@@ -21,12 +21,19 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting must name shared storage. Only a local session without
     the setting (a developer run or a test) gets a fresh local folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        raise RuntimeError("spark.checkpoint.dir is not set; keelson jobs write their outputs under it") from exc
+    path = sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; keelson jobs write their outputs under it")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-shared-"))
-        path = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-shared-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

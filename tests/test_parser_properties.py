@@ -1,0 +1,59 @@
+"""Property tests: the strict text parsers against the same rules written in plain Python."""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from keelson.functions import parse_amount, parse_date_strict
+
+AMOUNT = re.compile(r" *[+-]?\d{1,10}(\.\d+)? *")
+DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
+
+amount_text = st.one_of(
+    st.from_regex(r"\A[ ]?[+-]?[0-9]{1,12}(\.[0-9]{0,4})?[ ]?\Z"),
+    st.text(alphabet="0123456789.,$- +e", max_size=12),
+)
+date_text = st.one_of(
+    st.from_regex(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\Z"),
+    st.dates(min_value=dt.date(1000, 1, 1)).map(lambda d: d.isoformat()),
+    st.text(alphabet="0123456789-/ ", max_size=11),
+)
+
+
+def py_amount(text):
+    if text is None or not AMOUNT.fullmatch(text):
+        return None
+    value = Decimal(text.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return value if abs(value) < Decimal(10) ** 10 else None
+
+
+def py_date(text):
+    if text is None or not DATE.fullmatch(text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def spark_values(spark, values, fn):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(amount_text, min_size=1, max_size=40))
+def test_amount_parser_follows_rules(spark, values):
+    assert spark_values(spark, values, parse_amount) == [py_amount(v) for v in values]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(date_text, min_size=1, max_size=40))
+def test_date_parser_follows_rules(spark, values):
+    assert spark_values(spark, values, parse_date_strict) == [py_date(v) for v in values]
