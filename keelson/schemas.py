@@ -8,7 +8,6 @@ conformance step checks.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     LongType,
@@ -79,5 +78,3 @@ MART_COLUMNS = (
     "lifetime_value", "avg_order_value", "first_order_date", "last_order_date", "cancelled_orders",
     "returned_orders", "customer_segment", "cancellation_rate_pct", "mart_updated_at",
 )
-
-REGISTRY_FLAGS = StructType([StructField("is_active", BooleanType())])

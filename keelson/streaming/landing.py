@@ -63,17 +63,18 @@ def file_lineage(layout: str) -> dict[str, Column]:
 
 def read_stage_stream(spark: SparkSession, stage_path: str, fields, layout: str = "flat",
                       max_files: int = MAX_FILES_PER_TRIGGER, max_bytes: int | None = None,
-                      glob: str | None = None) -> DataFrame:
+                      glob: str | None = None, multiline: bool = True) -> DataFrame:
     """Newly arrived CSV files of a stage as a stream of text records with lineage columns.
 
     A micro-batch takes at most ``max_files`` files, or, when ``max_bytes`` is given, at
     most that many bytes (Spark's file source accepts one of the two limits at a time).
-    Quoted fields may span lines, so each file is parsed whole; small files are packed
-    into shared tasks.
+    With ``multiline`` (the default) quoted fields may span lines, so each file is
+    parsed whole and small files are packed into shared tasks; a stage whose fields
+    never hold line breaks can pass ``multiline=False`` so large files split across tasks.
     """
     reader = (
         spark.readStream.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(all_text(fields, CORRUPT))
     )
