@@ -210,9 +210,10 @@ def evaluate_agent_runs(spark: SparkSession, tables_dir: str, question_id: str |
             items = items.filter(F.col("category") == category)
         if items.isEmpty():
             raise ValueError("no evaluation questions selected")
-    write_table(evals.build_judge_prompts(evals.answered_questions(raw, items)), f"{root}/judge_prompts")
+    answered = write_table(evals.answered_questions(raw, items), f"{root}/answered")
+    write_table(evals.build_judge_prompts(answered), f"{root}/judge_prompts")
     # One task per run writes that run's folder, so each run gets one result file.
-    records = evals.result_records(evals.grade_questions(raw, judge, items)).repartition("run_id")
+    records = evals.result_records(evals.grade_questions(raw, judge, items, answered=answered)).repartition("run_id")
     results = write_table(records, f"{root}/results", partition_by="run_id")
     results.repartition("run_id").write.partitionBy("run_id").json(f"{root}/result_files")
     flat = results.select(
