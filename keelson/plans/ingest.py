@@ -8,6 +8,8 @@ whole landing table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
@@ -24,6 +26,15 @@ from keelson.streaming.incremental import (
 )
 
 AS_OF = "2025-01-01 00:00:00"
+log = logging.getLogger(__name__)
+
+
+def write_run_report(spark: SparkSession, path: str, counts: dict[str, int]) -> None:
+    """Record the rows written per table: logged, and kept as a small table beside the outputs."""
+    for table, n in counts.items():
+        log.info("wrote %d rows to %s", n, table)
+    spark.createDataFrame(list(counts.items()), "table_name string, rows_written bigint").coalesce(1).write.mode(
+        "overwrite").parquet(path)
 
 
 def job_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -90,6 +101,7 @@ def normalize_customer_emails(spark: SparkSession, tables_dir: str, output_path:
     path = output_path or new_table_path(spark, "customers_normalized")
     result = cleanse.normalize_emails(TableSet(spark, tables_dir).customers_raw)
     n = overwrite_table(result, path)
+    write_run_report(spark, f"{path}_report", {"customers_normalized": n})
     out = spark.read.parquet(path)
     out.rows_written = n
     return out
@@ -105,6 +117,7 @@ def split_order_amounts(spark: SparkSession, tables_dir: str, output_root: str |
     flagged = write_table(cleanse.split_order_amounts(TableSet(spark, tables_dir).orders_raw), f"{root}/flagged")
     valid_n = overwrite_table(flagged.filter("valid").drop("valid"), f"{root}/orders_normalized")
     rejected_n = overwrite_table(flagged.filter("NOT valid").drop("valid"), f"{root}/orders_rejected")
+    write_run_report(spark, f"{root}/report", {"orders_normalized": valid_n, "orders_rejected": rejected_n})
     flagged.valid_rows, flagged.rejected_rows = valid_n, rejected_n
     return flagged
 
