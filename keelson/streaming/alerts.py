@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelson.functions import instant_to_ntz, ntz_to_instant
-from keelson.operators.usage import AGENT_PATTERN, agent_queries
+from keelson.operators.usage import AGENT_PATTERN
 from keelson.streaming.incremental import read_appended
 
 EVENT_TIME = "_event_time"
@@ -22,12 +22,18 @@ EVENT_TIME = "_event_time"
 
 def error_rate_alert_stream(history: DataFrame, minutes: int = 15, pct: float = 5.0, lateness: str = "15 minutes",
                             pattern: str = AGENT_PATTERN) -> DataFrame:
-    """Streaming error-rate alert: fixed windows over agent queries, emitted once closed."""
+    """Streaming error-rate alert: fixed windows over agent queries, emitted once closed.
+
+    Every query of the history moves event time forward, so the window aggregates all
+    rows with conditional counts (a filter before the watermark would let only agent
+    queries advance it) and keeps windows with at least one agent query.
+    """
     timed = history.withColumn(EVENT_TIME, ntz_to_instant(F.col("start_time"))).withWatermark(EVENT_TIME, lateness)
-    windows = agent_queries(timed, pattern).groupBy(F.window(EVENT_TIME, f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("queries"),
-        F.count_if(F.col("error_code").isNotNull()).alias("errors"),
-    )
+    is_agent = F.col("query_text").ilike(pattern)
+    windows = timed.groupBy(F.window(EVENT_TIME, f"{minutes} minutes").alias("w")).agg(
+        F.count_if(is_agent).alias("queries"),
+        F.count_if(is_agent & F.col("error_code").isNotNull()).alias("errors"),
+    ).filter(F.col("queries") > 0)
     return windows.select(
         instant_to_ntz(F.col("w.start")).alias("window_start"),
         instant_to_ntz(F.col("w.end")).alias("window_end"),
