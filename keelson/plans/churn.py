@@ -34,48 +34,61 @@ HORIZON_DAYS = 30
 
 def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end: str,
                        every_days: int = 7, window_days: int = 90) -> DataFrame:
-    """Features and churn label per (customer, snapshot day) with an order in the trailing window."""
+    """Features and churn label per (customer, snapshot day) with an order in the trailing window.
+
+    Orders are first reduced per (customer, first and last snapshot that sees them):
+    at most two groups per customer and snapshot period, so a customer with many orders
+    costs a handful of rows before the expansion, not one row per order and snapshot.
+    """
     o = orders.filter(F.col("order_date").isNotNull() & (F.col("order_date") <= date_lit(end)))
     offset = F.datediff("order_date", date_lit(origin))
-    # Snapshot days s with order_date <= s < order_date + window_days see the order in their window.
-    within = o.select(
-        "customer_id", "order_date", "total_amount", "status",
-        F.explode(F.sequence(
-            F.greatest(F.ceil(offset / F.lit(every_days)).cast("int"), F.lit(0)),
-            F.floor((offset + F.lit(window_days - 1)) / F.lit(every_days)).cast("int"),
-        )).alias("k"),
-    ).withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).filter(
-        (F.col("k") >= 0)
-        & (F.col("snapshot_day") >= F.col("order_date"))
-        & (F.col("snapshot_day") < F.date_add(F.col("order_date"), window_days))
-        & (F.col("snapshot_day") <= F.date_sub(date_lit(end), HORIZON_DAYS))
+    every = F.lit(every_days)
+    # Snapshot k sees an order in its window when order_date <= day(k) < order_date + window_days.
+    grouped = o.groupBy(
+        "customer_id",
+        F.greatest(F.ceil(offset / every).cast("int"), F.lit(0)).alias("k_first"),
+        F.floor((offset + F.lit(window_days - 1)) / every).cast("int").alias("k_last"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("value"),
+        F.count_if(F.col("status") == "CANCELLED").alias("cancelled"),
+        F.count_if(F.col("status") == "RETURNED").alias("returned"),
+        F.max("order_date").alias("last_date"),
     )
-    feats = within.groupBy("customer_id", "snapshot_day").agg(
-        F.min(F.datediff("snapshot_day", "order_date")).alias("recency_days"),
-        F.count(F.lit(1)).alias("orders_90d"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("value_90d"),
-        F.count_if(F.col("status") == "CANCELLED").alias("cancelled_90d"),
-        F.count_if(F.col("status") == "RETURNED").alias("returned_90d"),
+    last_snapshot = F.floor(F.datediff(F.date_sub(date_lit(end), HORIZON_DAYS), date_lit(origin)) / every).cast("int")
+    within = grouped.filter(F.col("k_last") >= F.col("k_first")).select(
+        "*", F.explode(F.sequence("k_first", F.least("k_last", last_snapshot))).alias("k")
+    ).filter((F.col("k") >= F.col("k_first")) & (F.col("k") >= 0))
+    feats = within.withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).groupBy(
+        "customer_id", "snapshot_day"
+    ).agg(
+        F.min(F.datediff("snapshot_day", "last_date")).alias("recency_days"),
+        F.sum("n").alias("orders_90d"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("value_90d"),
+        F.sum("cancelled").alias("cancelled_90d"),
+        F.sum("returned").alias("returned_90d"),
     )
-    # Snapshot days s with s < order_date <= s + horizon see a future order (not churned).
+    # Snapshot k sees a future order (not churned) when day(k) < order_date <= day(k) + horizon.
     future = o.select(
         "customer_id",
-        F.explode(F.sequence(
-            F.greatest(F.ceil(F.datediff(F.date_sub("order_date", HORIZON_DAYS), date_lit(origin)) / F.lit(every_days)).cast("int"), F.lit(0)),
-            F.ceil(F.datediff("order_date", date_lit(origin)) / F.lit(every_days)).cast("int"),
-        )).alias("k"),
-        "order_date",
-    ).withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).filter(
-        (F.col("k") >= 0)
-        & (F.col("snapshot_day") < F.col("order_date"))
-        & (F.col("order_date") <= F.date_add(F.col("snapshot_day"), HORIZON_DAYS))
-    ).select("customer_id", "snapshot_day").distinct().withColumn("_active_next", F.lit(True))
+        F.greatest(F.ceil((offset - F.lit(HORIZON_DAYS)) / every).cast("int"), F.lit(0)).alias("k_first"),
+        (F.ceil(offset / every).cast("int") - 1).alias("k_last"),
+    ).distinct().filter(F.col("k_last") >= F.col("k_first")).select(
+        "customer_id", F.explode(F.sequence("k_first", "k_last")).alias("k")
+    ).select(
+        "customer_id", F.date_add(date_lit(origin), F.col("k") * every_days).alias("snapshot_day")
+    ).distinct().withColumn("_active_next", F.lit(True))
     since = customers.groupBy("customer_id").agg(F.min("created_at").alias("_created_at"))
     return (
         feats.join(future, ["customer_id", "snapshot_day"], "left")
         .join(since, "customer_id", "left")
         .select(
-            "customer_id", "snapshot_day", *FEATURES[:-1],
+            "customer_id", "snapshot_day",
+            F.col("recency_days").cast("int").alias("recency_days"),
+            F.col("orders_90d").cast("bigint").alias("orders_90d"),
+            "value_90d",
+            F.col("cancelled_90d").cast("bigint").alias("cancelled_90d"),
+            F.col("returned_90d").cast("bigint").alias("returned_90d"),
             F.coalesce(F.datediff("snapshot_day", F.col("_created_at").cast("date")), F.lit(0)).cast("double").alias("tenure_days"),
             F.when(F.col("_active_next"), F.lit(0.0)).otherwise(F.lit(1.0)).alias("label"),
         )
