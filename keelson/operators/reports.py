@@ -120,6 +120,16 @@ def inactive_customers(customers: DataFrame, orders: DataFrame, as_of, days: int
     )
 
 
+def format_report(df: DataFrame, currency=(), counts=(), percents=(), suffix: str = "_text") -> DataFrame:
+    """Add display text for any report: ``$1,234.56`` for currency columns, ``1,234`` for counts and
+    ``23.4%`` for percent columns (values already in percent); NULL stays NULL."""
+    added = {}
+    added.update({f"{c}{suffix}": format_currency(F.col(c), 2) for c in currency})
+    added.update({f"{c}{suffix}": format_count(F.col(c)) for c in counts})
+    added.update({f"{c}{suffix}": format_percent(F.col(c), 1) for c in percents})
+    return df.withColumns(added)
+
+
 def format_segment_report(report: DataFrame) -> DataFrame:
     """Display text for the segment report: ``1,234``, ``23.4%``, ``$1,234.56``."""
     return report.select(

@@ -274,3 +274,14 @@ def test_csv_landing_stream(spark, tmp_path):
     landing.land_customer_files(spark, str(stage), out, dlq, ck, layout="arrival")
     assert spark.read.parquet(out).count() == 4
     assert os.path.isdir(ck)
+
+
+def test_format_report_text(spark):
+    from keelson.operators import reports
+
+    df = spark.createDataFrame([(1234.565, 1234567, 23.45), (None, None, None)], "v double, n bigint, p double")
+    rows = reports.format_report(df, currency=["v"], counts=["n"], percents=["p"]).collect()
+    # Formatting rounds the exact binary value half to even, as Python's format() does.
+    assert (rows[0].v_text, rows[0].n_text, rows[0].p_text) == (
+        f"${1234.565:,.2f}", f"{1234567:,}", f"{23.45:.1f}%")
+    assert (rows[1].v_text, rows[1].n_text, rows[1].p_text) == (None, None, None)
