@@ -202,7 +202,7 @@ def build_customer_mart(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
                         output_path: str | None = None) -> DataFrame:
     """Full build of the customer mart, written laid out by ``last_order_date``; returns the written mart."""
     path = output_path or new_table_path(spark, "fct_customer_orders")
-    return write_clustered(customer_mart(spark, tables_dir, as_of), path, ["last_order_date"])
+    return write_clustered(customer_mart(spark, tables_dir, as_of), path, ["last_order_date"], tiebreak=["customer_id"])
 
 
 def customer_segment_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

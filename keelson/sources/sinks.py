@@ -63,12 +63,16 @@ def overwrite_table(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists", partitions: int | None = None) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists", partitions: int | None = None,
+                    tiebreak=()) -> DataFrame:
     """Lay a table out by ``cols`` (range partitions, sorted within) so range scans skip files.
 
     Parquet min/max statistics per file and row group then prune reads on those columns.
+    ``tiebreak`` columns join the range key so a large group of equal values (NULL dates
+    of customers without orders, say) is split over several files instead of one.
     """
     cols = [cols] if isinstance(cols, str) else list(cols)
-    ordered = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    ordered.sortWithinPartitions(*cols).write.mode(mode).parquet(path)
+    keys = [*cols, *([tiebreak] if isinstance(tiebreak, str) else list(tiebreak))]
+    ordered = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)

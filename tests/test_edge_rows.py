@@ -285,3 +285,13 @@ def test_format_report_text(spark):
     assert (rows[0].v_text, rows[0].n_text, rows[0].p_text) == (
         f"${1234.565:,.2f}", f"{1234567:,}", f"{23.45:.1f}%")
     assert (rows[1].v_text, rows[1].n_text, rows[1].p_text) == (None, None, None)
+
+
+def test_clustered_write_splits_a_large_tie_group(spark, tmp_path):
+    from keelson.sources import write_clustered
+
+    rows = [(i, None) for i in range(3000)] + [(i, dt.date(2024, 1, 1 + i % 28)) for i in range(3000, 4000)]
+    df = spark.createDataFrame(rows, "customer_id bigint, last_order_date date")
+    out = write_clustered(df, str(tmp_path / "mart"), ["last_order_date"], partitions=8, tiebreak=["customer_id"])
+    per_file = out.groupBy(F.input_file_name()).count().collect()
+    assert out.count() == 4000 and max(r["count"] for r in per_file) < 3000
