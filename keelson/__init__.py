@@ -13,6 +13,7 @@ Layout:
 * ``keelson.streaming`` - Structured Streaming jobs (file landing, incremental loads, alerts).
 * ``keelson.plans``     - runnable jobs that take ``(spark, tables_dir)``, read the
   platform's tables and compose operators.
+* ``keelson.session``   - a session with the settings the jobs expect at scale.
 """
 
 __version__ = "0.1.0"
