@@ -74,3 +74,19 @@ def test_incremental_merge_in_two_waves_equals_one_batch(spark, tmp_path):
     assert rows_of(after) == rows_of(expected)
     stream = stream_table(spark, str(land), "customers_raw", CUSTOMERS_RAW)
     assert rows_of(apply_changes_incrementally(spark, stream, base, state, ck, changes.merge_customers)) == rows_of(expected)
+
+
+def test_model_health_stream_counts_rows_up_to_a_day_late(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], LOG).schema
+    early = [(TS(2024, 12, d, h), "m", "v1", None, Decimal(50), None, None, 0.8, 0.2) for d in (1, 2) for h in (1, 21)]
+    late = [(TS(2024, 12, 1, 22), "m", "v1", "late", Decimal(70), None, None, 0.7, 0.3)]
+    tick = [(TS(2024, 12, 9), "tick", "tick", None, None, None, None, None, None)]
+    spark.createDataFrame(early, LOG).coalesce(1).write.parquet(f"{src}/a1")
+    alerts.stream_model_health(spark, f"{src}/*", schema, out, ck)
+    spark.createDataFrame(late, LOG).coalesce(1).write.parquet(f"{src}/a2")
+    alerts.stream_model_health(spark, f"{src}/*", schema, out, ck)
+    spark.createDataFrame(tick, LOG).coalesce(1).write.parquet(f"{src}/a3")
+    got = alerts.stream_model_health(spark, f"{src}/*", schema, out, ck).filter("model_name = 'm'")
+    counts = {str(r.event_day): r.request_count for r in got.collect()}
+    assert counts == {"2024-12-01": 3, "2024-12-02": 2}
