@@ -124,7 +124,7 @@ def train_churn_risk_model(spark: SparkSession, tables_dir: str, origin: str = "
     snapshots = write_table(customer_snapshots(t.customers, cleanse.load_orders(t.orders_raw), origin, end),
                             f"{root}/snapshots")
     model, metrics = train_and_evaluate(snapshots, split_day)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     registry = t.model_registry
     version = version or f"v{end[:4]}.{end[5:7]}.{end[8:10]}"
     new = spark.createDataFrame(

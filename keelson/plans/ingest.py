@@ -92,13 +92,14 @@ SELECT coalesce(max(_loaded_at), TIMESTAMP '1900-01-01 00:00:00') AS high_water_
 """
 
 
-def normalize_customer_emails(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+def normalize_customer_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the normalized-customer table (valid e-mails only) and return it.
 
-    The table is overwritten in one pass that also counts the rows written; the count
-    is attached to the returned DataFrame as ``rows_written``.
+    Each rebuild writes a new folder under the shared folder (replacing the table's
+    contents without deleting earlier versions); the written row count is logged, kept
+    in a report table and attached to the returned DataFrame as ``rows_written``.
     """
-    path = output_path or new_table_path(spark, "customers_normalized")
+    path = new_table_path(spark, "customers_normalized")
     result = cleanse.normalize_emails(TableSet(spark, tables_dir).customers_raw)
     n = overwrite_table(result, path)
     write_run_report(spark, f"{path}_report", {"customers_normalized": n})
@@ -107,13 +108,14 @@ def normalize_customer_emails(spark: SparkSession, tables_dir: str, output_path:
     return out
 
 
-def split_order_amounts(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Overwrite the valid-orders and rejected-orders tables; return all split rows with ``valid``.
+def split_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the valid-orders and rejected-orders tables; return all split rows with ``valid``.
 
-    Both tables come from one cached, flagged scan; the counts are attached as
-    ``valid_rows`` and ``rejected_rows``.
+    Both tables come from one written, flagged scan into a new folder per rebuild; the
+    counts are logged, kept in a report table and attached as ``valid_rows`` and
+    ``rejected_rows``.
     """
-    root = output_root or new_table_path(spark, "orders_split")
+    root = new_table_path(spark, "orders_split")
     flagged = write_table(cleanse.split_order_amounts(TableSet(spark, tables_dir).orders_raw), f"{root}/flagged")
     valid_n = overwrite_table(flagged.filter("valid").drop("valid"), f"{root}/orders_normalized")
     rejected_n = overwrite_table(flagged.filter("NOT valid").drop("valid"), f"{root}/orders_rejected")
