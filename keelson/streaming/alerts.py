@@ -59,16 +59,30 @@ def model_health_stream(log: DataFrame, lateness: str = "1 day") -> DataFrame:
     )
 
 
-def run_to_table(result: DataFrame, output_path: str, checkpoint: str, schema: StructType | None = None) -> DataFrame:
-    """Run a windowed streaming result over everything available, appending closed windows."""
-    query = (
-        result.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output_path)
-    )
+def run_to_table(result: DataFrame, output_path: str, checkpoint: str, schema: StructType | None = None,
+                 state_partitions: int | None = None) -> DataFrame:
+    """Run a windowed streaming result over everything available, appending closed windows.
+
+    ``state_partitions`` sets the number of state partitions when the query first starts
+    (Spark keeps that number in the checkpoint for every restart); size it to the state,
+    not to the input. Without it the session's shuffle partition count applies.
+    """
+    spark = result.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (
+            result.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(output_path)
+        )
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
-    return read_appended(result.sparkSession, output_path, schema or result.schema)
+    return read_appended(spark, output_path, schema or result.schema)
 
 
 def stream_parquet(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,14 +93,16 @@ def stream_parquet(spark: SparkSession, source_dir: str, schema: StructType, max
 
 
 def stream_error_rate_alert(spark: SparkSession, source_dir: str, schema: StructType, output_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            state_partitions: int | None = None) -> DataFrame:
     """Consume newly arrived query-history files; append newly closed alert windows; return all alerts."""
     result = error_rate_alert_stream(stream_parquet(spark, source_dir, schema, max_files_per_trigger))
-    return run_to_table(result, output_path, checkpoint)
+    return run_to_table(result, output_path, checkpoint, state_partitions=state_partitions)
 
 
 def stream_model_health(spark: SparkSession, source_dir: str, schema: StructType, output_path: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Consume newly arrived prediction-log files; append newly closed days; return all days."""
     result = model_health_stream(stream_parquet(spark, source_dir, schema, max_files_per_trigger))
-    return run_to_table(result, output_path, checkpoint)
+    return run_to_table(result, output_path, checkpoint, state_partitions=state_partitions)
