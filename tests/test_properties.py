@@ -1,4 +1,4 @@
-"""Property tests: the strict text parsers against the same rules written in plain Python."""
+"""Property tests: strict text parsers and change sets against the same rules written in plain Python."""
 
 from __future__ import annotations
 
@@ -57,3 +57,25 @@ def test_amount_parser_follows_rules(spark, values):
 @given(st.lists(date_text, min_size=1, max_size=40))
 def test_date_parser_follows_rules(spark, values):
     assert spark_values(spark, values, parse_date_strict) == [py_date(v) for v in values]
+
+
+customer_rows = st.lists(
+    st.tuples(st.integers(1, 5), st.sampled_from(["a", "b", None]), st.sampled_from(["x@y.z", None])),
+    max_size=8,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(customer_rows, customer_rows)
+def test_change_set_turns_before_into_after(spark, before_rows, after_rows):
+    from keelson.operators import changes
+
+    schema = "customer_id bigint, name string, email string, created_at timestamp_ntz"
+    before = spark.createDataFrame([(*r, None) for r in before_rows], schema)
+    after = spark.createDataFrame([(*r, None) for r in after_rows], schema)
+    delta = changes.table_changes(before, after, "customer_id", changes.VALUE_COLUMNS).collect()
+    deletes = {(r.customer_id, r.name, r.email) for r in delta if r.action == "DELETE"}
+    inserts = {(r.customer_id, r.name, r.email) for r in delta if r.action == "INSERT"}
+    assert (set(before_rows) - deletes) | inserts == set(after_rows)
+    both = {k for k, _, _ in before_rows} & {k for k, _, _ in after_rows}
+    assert all(r.is_update == (r.customer_id in both) for r in delta)
