@@ -1,4 +1,4 @@
-"""Property tests: strict text parsers and change sets against the same rules written in plain Python."""
+"""Property tests: strict text parsers, change sets and merges against the same rules written in plain Python."""
 
 from __future__ import annotations
 
@@ -79,3 +79,53 @@ def test_change_set_turns_before_into_after(spark, before_rows, after_rows):
     assert (set(before_rows) - deletes) | inserts == set(after_rows)
     both = {k for k, _, _ in before_rows} & {k for k, _, _ in after_rows}
     assert all(r.is_update == (r.customer_id in both) for r in delta)
+
+
+landed_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 4)),
+        st.sampled_from([" Ann ", "Bob", None, "\tCy"]),
+        st.sampled_from([" A@X.COM ", "b@x.com", None]),
+        st.sampled_from(["2024-01-01 10:00:00", "2024-02-30 10:00:00", "bad", None]),
+        st.sampled_from([dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), None]),
+        st.sampled_from(["f1", "f2", None]),
+    ),
+    max_size=8,
+)
+target_rows = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["old", None])), max_size=5)
+
+
+def py_created(text):
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+        return None
+    try:
+        return dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def null_lowest(values):
+    return tuple((v is not None, v if v is not None else 0) for v in values)
+
+
+@settings(max_examples=12, deadline=None)
+@given(target_rows, landed_rows)
+def test_merge_follows_latest_wins_rules(spark, target, landed):
+    from keelson.operators import changes
+    from keelson.schemas import CUSTOMERS, CUSTOMERS_RAW
+
+    tgt = spark.createDataFrame([(k, n, None, None) for k, n in target], CUSTOMERS)
+    raw = spark.createDataFrame([(k, n, e, c, la, sf) for k, n, e, c, la, sf in landed], CUSTOMERS_RAW)
+    got = sorted((tuple(r) for r in changes.merge_customers(tgt, raw).collect()), key=null_lowest)
+
+    winners = {}
+    for k, n, e, c, la, sf in landed:
+        if k is None:
+            continue
+        typed = (n.strip(" ") if n is not None else None, e.lower().strip(" ") if e is not None else None, py_created(c))
+        rank = null_lowest((la, sf, *typed))
+        if k not in winners or rank > winners[k][0]:
+            winners[k] = (rank, typed)
+    expected = [(k, *winners[k][1]) if k in winners else (k, n, None, None) for k, n in target]
+    expected += [(k, *w[1]) for k, w in winners.items() if k not in {t[0] for t in target}]
+    assert got == sorted(expected, key=lambda r: null_lowest(r))
