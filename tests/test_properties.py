@@ -1,4 +1,4 @@
-"""Property tests: strict text parsers, change sets and merges against the same rules written in plain Python."""
+"""Property tests: strict text parsers, change sets, merges and history against rules written in plain Python."""
 
 from __future__ import annotations
 
@@ -129,3 +129,33 @@ def test_merge_follows_latest_wins_rules(spark, target, landed):
     expected = [(k, *winners[k][1]) if k in winners else (k, n, None, None) for k, n in target]
     expected += [(k, *w[1]) for k, w in winners.items() if k not in {t[0] for t in target}]
     assert got == sorted(expected, key=lambda r: null_lowest(r))
+
+
+snapshot_rows = st.lists(
+    st.tuples(st.integers(1, 4), st.sampled_from(["a", "b"]),
+              st.sampled_from([dt.datetime(2024, 1, d) for d in (1, 5, 9)])),
+    max_size=6, unique_by=lambda r: r[0],
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(snapshot_rows, snapshot_rows, snapshot_rows)
+def test_history_versions_never_overlap(spark, first, second, third):
+    from keelson.operators import changes
+    from keelson.schemas import CUSTOMERS
+
+    def frame(rows):
+        return spark.createDataFrame([(k, n, None, c) for k, n, c in rows], CUSTOMERS)
+
+    hist = changes.start_history(frame(first))
+    hist = changes.snapshot_history(hist, frame(second), dt.datetime(2024, 2, 1))
+    hist = changes.snapshot_history(hist, frame(third), dt.datetime(2024, 3, 1))
+    versions = {}
+    for r in hist.collect():
+        versions.setdefault(r.customer_id, set()).add((r.valid_from, r.valid_to))
+    far = dt.datetime(9999, 1, 1)
+    for key, spans in versions.items():
+        spans = sorted(spans, key=lambda s: s[0])
+        assert sum(1 for _, to in spans if to is None) <= 1, key
+        for (f1, t1), (f2, _) in zip(spans, spans[1:]):
+            assert (t1 or far) <= f2, (key, spans)
