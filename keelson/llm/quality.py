@@ -92,11 +92,14 @@ def judge_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN
     """Add the base measures, ``base_failed``, ``score`` and ``kept`` to every document.
 
     ``score`` is the mean ratio of the text's n-grams, 0 for a text without any. A document
-    is kept if it passes the base rules and scores at least ``min_score``.
+    is kept if it passes the base rules and scores at least ``min_score``. The numbers of judged
+    and kept documents are observed as ``quality_rules``; this also keeps later filters from
+    being moved into the measures, which would compute them many times over.
     """
     table = F.lit(np.array(ratios, dtype=np.float64))
     measured = measure_base(with_tokens(docs)).withColumn("_grams", ngram_buckets(F.coalesce("_tokens", F.array().cast("array<string>")), len(ratios)))
     total = F.aggregate("_grams", F.lit(0.0), lambda a, b: a + F.get(table, b))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scored = measured.withColumns({"base_failed": failed, "score": F.when(F.size("_grams") > 0, total / F.size("_grams")).otherwise(0.0)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_tokens", "_grams")
+    judged = scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_tokens", "_grams")
+    return judged.observe("quality_rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
