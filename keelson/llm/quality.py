@@ -21,13 +21,9 @@ MAX_REPEAT_PERCENT = 20
 MIN_SCORE = -0.3
 
 
-def ngram_buckets(tokens: Column, buckets: int = BUCKETS) -> Column:
-    """The bucket of every token and of every two neighbouring tokens."""
-    def bucket(*values: Column) -> Column:
-        return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
-
-    pairs = F.transform(tokens, lambda t, i: bucket(t, F.get(tokens, i + 1)))
-    return F.concat(F.transform(tokens, lambda t: bucket(t)), pairs)
+def bucket(buckets: int, *tokens: Column) -> Column:
+    """The bucket of an n-gram: one token, or two neighbouring tokens."""
+    return F.pmod(F.xxhash64(*tokens), F.lit(buckets)).cast("int")
 
 
 def with_tokens(docs: DataFrame) -> DataFrame:
@@ -44,7 +40,9 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_
     """
     ids = trusted.filter(F.col("doc_id").isNotNull()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("_trusted", F.lit(1))), "doc_id", "left")
-    grams = with_tokens(marked).select("_trusted", F.explode(ngram_buckets(F.col("_tokens"), buckets)).alias("bucket"))
+    pairs = F.arrays_zip(F.col("_tokens").alias("one"), F.slice("_tokens", 2, (1 << 31) - 1).alias("next"))
+    tokens = with_tokens(marked).select("_trusted", F.inline(pairs))
+    grams = tokens.select("_trusted", F.explode(F.array(bucket(buckets, F.col("one")), bucket(buckets, F.col("one"), F.col("next")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect()
     raw, target = np.ones(buckets), np.ones(buckets)
     for r in counts:
@@ -71,13 +69,14 @@ def measure_base(docs: DataFrame) -> DataFrame:
         "n_symbols": (F.length(visible) - F.length(F.translate(visible, SYMBOLS, ""))).cast("long"),
         "_lines": lines,
     })
-    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 4, F.lit(0))),
-                         lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, 5)]))
     docs = docs.withColumns({
         "n_words": F.size("_words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": hashes,
+        "_hashes": F.transform(words, lambda w: F.xxhash64(w)),
     })
+    hashes = F.col("_hashes")
+    docs = docs.withColumn("_windows", F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 4, F.lit(0))),
+                                                   lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, 5)])))
     windows, placed, starts = F.col("_windows"), F.col("_placed"), F.col("_starts")
     repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     docs = docs.withColumn("_placed", F.when(repeats, F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -85,7 +84,7 @@ def measure_base(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_starts", F.array_sort(F.transform(F.filter(placed, lambda p, i: F.coalesce(same(p, i), F.lit(False))), lambda p: p["i"])))
     covered = F.aggregate(F.transform(starts, lambda s, i: F.least(F.lit(5), F.coalesce(F.get(starts, i + 1) - s, F.lit(5)))),
                           F.lit(0), lambda a, x: a + x)
-    return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_words", "_lines", "_windows", "_placed", "_starts")
+    return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_words", "_lines", "_hashes", "_windows", "_placed", "_starts")
 
 
 def judge_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_SCORE) -> DataFrame:
@@ -97,9 +96,10 @@ def judge_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN
     being moved into the measures, which would compute them many times over.
     """
     table = F.lit(np.array(ratios, dtype=np.float64))
-    measured = measure_base(with_tokens(docs)).withColumn("_grams", ngram_buckets(F.coalesce("_tokens", F.array().cast("array<string>")), len(ratios)))
-    total = F.aggregate("_grams", F.lit(0.0), lambda a, b: a + F.get(table, b))
+    measured, tokens = measure_base(with_tokens(docs)), F.col("_tokens")
+    ratio = lambda t, i: F.get(table, bucket(len(ratios), t)) + F.get(table, bucket(len(ratios), t, F.get(tokens, i + 1)))
+    total = F.aggregate(F.transform(tokens, ratio), F.lit(0.0), lambda a, b: a + b)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    scored = measured.withColumns({"base_failed": failed, "score": F.when(F.size("_grams") > 0, total / F.size("_grams")).otherwise(0.0)})
-    judged = scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_tokens", "_grams")
+    scored = measured.withColumns({"base_failed": failed, "score": F.when(F.size("_tokens") > 0, total / (2 * F.size("_tokens"))).otherwise(0.0)})
+    judged = scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_tokens")
     return judged.observe("quality_rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))

@@ -56,7 +56,8 @@ def post(hashes: np.ndarray, boundary: int, threshold: float) -> np.ndarray:
             part = hashes >> np.uint64(64 - level) if level else np.zeros(n, dtype=np.uint64)
             posted = np.arange(min(1 << level, POSTED_PARTS), dtype=np.uint64)
             cuts = np.searchsorted(part, np.append(posted, posted[-1] + np.uint64(1)))
-            sums = np.concatenate([[0], np.cumsum(mix(hashes[: cuts[-1]]))]).astype(np.uint64)
+            sums = np.zeros(cuts[-1] + 1, dtype=np.uint64)
+            np.cumsum(mix(hashes[: cuts[-1]]), out=sums[1:])
             filled = (cuts[1:] > cuts[:-1]) | (level <= 3)
             keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + (posted << np.uint64(8)) + np.uint64(level + 1))[filled])
     return np.unique(np.concatenate(keys))
