@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from keelson.functions import date_lit, md5_bucket, ntz_lit
 from keelson.functions.timefn import to_datetime
-from keelson.operators.joins import join_small
 
 
 @dataclass(frozen=True)
@@ -221,7 +220,7 @@ def latest_prod_approvals(approvals: DataFrame) -> DataFrame:
 def activate_model_versions(registry: DataFrame, requests: DataFrame) -> DataFrame:
     """Next registry state: each requested model has exactly its requested version active
     (none when that version is not registered); other models keep their flags."""
-    joined = join_small(registry, requests.select("model_name", "requested_version"), "model_name", "left")
+    joined = registry.join(requests.select("model_name", "requested_version"), "model_name", "left")
     return joined.withColumn(
         "is_active",
         F.when(F.col("requested_version").isNotNull(), F.col("model_version") == F.col("requested_version"))
@@ -245,7 +244,7 @@ def promote_with_approvals(registry: DataFrame, approvals: DataFrame, required:
     """Next registry state: granted versions move to stage 'prod' and become active."""
     grants = granted_promotions(approvals, required, distinct_reviewers).filter("granted").select(
         "model_name", "model_version", F.lit(True).alias("_granted"))
-    joined = join_small(registry, grants, ["model_name", "model_version"], "left")
+    joined = registry.join(grants, ["model_name", "model_version"], "left")
     granted = F.coalesce(F.col("_granted"), F.lit(False))
     return joined.withColumns({
         "stage": F.when(granted, F.lit("prod")).otherwise(F.col("stage")),
@@ -348,7 +347,7 @@ def canary_split(log: DataFrame, registry: DataFrame) -> DataFrame:
     risk = registry.groupBy("model_name").agg(F.max(F.col("risk_tier") == "high").alias("_high"))
     percent = F.when(F.coalesce(F.col("_high"), F.lit(False)), F.lit(CANARY_PERCENT_HIGH_RISK)).otherwise(
         F.lit(CANARY_PERCENT))
-    joined = join_small(log.select("request_id", "model_name"), risk, "model_name", "left")
+    joined = log.select("request_id", "model_name").join(risk, "model_name", "left")
     bucket = md5_bucket(F.col("request_id"), 100)
     return joined.select(
         "request_id", "model_name", bucket.alias("bucket"), percent.cast("int").alias("percent"),

@@ -56,7 +56,7 @@ def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end
         F.max("order_date").alias("last_date"),
     )
     last_snapshot = F.floor(F.datediff(F.date_sub(date_lit(end), HORIZON_DAYS), date_lit(origin)) / every).cast("int")
-    within = grouped.filter(F.col("k_last") >= F.col("k_first")).select(
+    within = grouped.filter((F.col("k_last") >= F.col("k_first")) & (F.col("k_first") <= last_snapshot)).select(
         "*", F.explode(F.sequence("k_first", F.least("k_last", last_snapshot))).alias("k")
     ).filter((F.col("k") >= F.col("k_first")) & (F.col("k") >= 0))
     feats = within.withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).groupBy(
@@ -96,11 +96,11 @@ def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end
 
 
 def train_and_evaluate(snapshots: DataFrame, split_day: str):
-    """Fit on snapshots before ``split_day``; return the model and held-out metrics."""
+    """Fit on snapshots whose labels are complete by ``split_day``; return the model and its metrics on later ones."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = snapshots.filter(F.col("snapshot_day") < date_lit(split_day))
+    train = snapshots.filter(F.date_add("snapshot_day", HORIZON_DAYS) < date_lit(split_day))
     test = snapshots.filter(F.col("snapshot_day") >= date_lit(split_day))
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(test)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from keelson.operators import changes, cleanse, marts
-from keelson.operators.joins import join_small
 from keelson.schemas import CUSTOMERS, CUSTOMERS_RAW, ORDERS, ORDERS_RAW
 from keelson.sources import TableSet, new_table_path, overwrite_table, write_json_lines, write_table
 from keelson.streaming.incremental import (
@@ -210,8 +209,8 @@ def refresh_mart(stored: DataFrame, customers: DataFrame, orders: DataFrame, as_
         changes.recent_keys(stored, "last_order_date", cutoff)
     ).distinct()
     fresh = marts.build_customer_mart(
-        join_small(customers, selected, "customer_id", "left_semi"),
-        join_small(orders, selected, "customer_id", "left_semi"),
+        customers.join(selected, "customer_id", "left_semi"),
+        orders.join(selected, "customer_id", "left_semi"),
         as_of,
     )
     return write_table(changes.incremental_mart(stored, fresh, selected), output_path)
@@ -249,7 +248,8 @@ def convert_landing_files(spark: SparkSession, tables_dir: str, output_path: str
     """
     root = output_path or new_table_path(spark, "orders_json")
     fields = ["order_id", "customer_id", "order_date", "total_amount", "status"]
-    TableSet(spark, tables_dir).orders_raw.select(*fields).write.option("header", "true").csv(f"{root}/csv")
-    inferred = spark.read.option("header", "true").option("inferSchema", "true").csv(f"{root}/csv")
+    as_landed = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    TableSet(spark, tables_dir).orders_raw.select(*fields).write.options(**as_landed).csv(f"{root}/csv")
+    inferred = spark.read.options(**as_landed).option("inferSchema", "true").csv(f"{root}/csv")
     write_json_lines(inferred, f"{root}/json")
     return spark.read.schema(inferred.schema).json(f"{root}/json")

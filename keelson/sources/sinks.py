@@ -50,7 +50,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the written schema, partition values keep their type: run "0001" stays text.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> int:

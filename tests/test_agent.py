@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
 from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from keelson.operators import evals
 from keelson.plans import agent as jobs
 from tests.conftest import assert_matches_sql
 
@@ -31,34 +33,6 @@ def test_job_matches_sql(spark, duck, tables_dir, job, sql):
 
 # The scoring rules restated in plain Python.
 
-def py_parse_reply(status, body):
-    if status != 200:
-        return "", [], f"HTTP {status}: {(body or '')[:600]}"
-    texts, tools = [], []
-    for line in re.split(r"\r\n|\r|\n", body or ""):
-        line = line.strip()
-        if not line or line.startswith(":"):
-            continue
-        if line.startswith("data:"):
-            line = line[5:].strip()
-        if line == "[DONE]":
-            break
-        try:
-            obj = json.loads(line)
-        except ValueError:
-            continue
-        if not isinstance(obj, dict):
-            continue
-        for choice in obj.get("choices") or []:
-            for part in ((choice or {}).get("delta") or {}).get("content") or []:
-                kind = part.get("type")
-                if kind == "text":
-                    texts.append(part.get("text") or "")
-                elif kind in ("tool_use", "tool_call"):
-                    tools.append(part.get("name") or (part.get("tool_use") or {}).get("name") or "")
-    return "".join(texts), tools, None
-
-
 def py_judge(output):
     try:
         obj = json.loads(output, parse_float=Decimal)
@@ -97,19 +71,6 @@ def expected_scores(duck):
     return scores
 
 
-def test_parse_agent_responses_matches_plain_python_rules(spark, duck, tables_dir):
-    got = sorted(
-        (r.run_id, r.question_id, r.content, tuple(r.tool_names), r.error)
-        for r in jobs.parse_agent_responses(spark, tables_dir).collect()
-    )
-    want = sorted(
-        (run, q, *(lambda c, t, e: (c, tuple(t), e))(*py_parse_reply(status, body)))
-        for run, q, status, body in duck.execute(
-            "SELECT run_id, question_id, status_code, body FROM raw_responses").fetchall()
-    )
-    assert got == want
-
-
 def test_parse_judge_scores_matches_plain_python_rules(spark, duck, tables_dir):
     want = expected_scores(duck)
     got = {(r.run_id, r.question_id, r.criterion): (r.score, r.reason)
@@ -130,39 +91,6 @@ def test_weighted_scores_match_plain_python_rules(spark, duck, tables_dir):
         assert abs(got[key] - float(value)) < 1e-9
 
 
-def latest_replies(duck):
-    rows = duck.execute("SELECT DISTINCT run_id, question_id, requested_at, status_code, body FROM raw_responses").fetchall()
-    best = {}
-    for run, q, ts, status, body in rows:
-        key = (run, q)
-        cand = (ts is not None, ts, body is not None, body or "", status is not None, status or 0)
-        if key not in best or cand > best[key][0]:
-            best[key] = (cand, status, body)
-    return {k: (v[1], v[2]) for k, v in best.items()}
-
-
-def test_tool_call_correct_matches_plain_python_rules(spark, duck, tables_dir):
-    questions = {}
-    for qid, question, tool in duck.execute("SELECT id, question, expected_tool FROM ground_truth ORDER BY id, question").fetchall():
-        questions.setdefault(qid, tool)
-    markers = ("cannot", "can't", "don't", "only", "unable", "not able", "outside")
-    want = {}
-    for (run, q), (status, body) in latest_replies(duck).items():
-        if q not in questions:
-            continue
-        content, tools, _ = py_parse_reply(status, body)
-        expected = questions[q]
-        if tools:
-            ok = expected is not None and expected in tools
-        elif expected is None:
-            ok = len(content) < 300 or any(m in content.lower() for m in markers)
-        else:
-            ok = content.strip() != ""
-        want[(run, q)] = ok
-    got = {(r.run_id, r.question_id): r.tool_correct for r in jobs.tool_call_correct(spark, tables_dir).collect()}
-    assert got == want
-
-
 def test_grade_and_verdicts_are_consistent(spark, tables_dir):
     graded = jobs.grade_questions(spark, tables_dir)
     rows = graded.collect()
@@ -197,3 +125,42 @@ def test_judge_prompts_cover_every_answered_question(spark, tables_dir):
 def test_agent_alert_kinds(spark, tables_dir):
     kinds = {r.kind for r in jobs.agent_monitoring_alerts(spark, tables_dir).select("kind").distinct().collect()}
     assert kinds <= {"error_rate", "latency", "daily_credits", "eval_score"}
+
+
+# Made-up replies of the agent, each with the answer text and tools that it means.
+REPLIES = [
+    (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"Hel"},{"type":"text","text":"lo"}]}}]}', "Hello", []),
+    (200, ': note\r\n\r\ndata: {"choices":[{"delta":{"content":[{"type":"tool_use","name":"lookup"}]}}]}\r\ndata: [DONE]\r\ndata: {"choices":[{"delta":{"content":[{"type":"text","text":"late"}]}}]}', "", ["lookup"]),
+    (200, '{"choices":[{"delta":{"content":[{"type":"tool_call","tool_use":{"name":"inner"}}]}}]}', "", ["inner"]),
+    (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]} trailing', "", []),
+    (200, "data: {'choices':[{'delta':{'content':[{'type':'text','text':'x'}]}}]}", "", []),
+    (200, 'data: {"choices":[]},{"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]}', "", []),
+    (200, None, "", []),
+]
+
+
+def test_replies_are_read_as_they_mean(spark):
+    rows = [("run", str(i), status, body) for i, (status, body, _, _) in enumerate(REPLIES)]
+    raw = spark.createDataFrame([*rows, ("run", "error", 503, "busy")], "run_id string, question_id string, status_code int, body string")
+    found = {r.question_id: r for r in evals.parse_agent_responses(raw).collect()}
+    assert [(found[str(i)].content, found[str(i)].tool_names) for i in range(len(REPLIES))] == [(text, tools) for _, _, text, tools in REPLIES]
+    assert found["error"].error == "HTTP 503: busy"
+
+
+def test_judge_replies_must_be_one_json_object(spark):
+    # Made-up judge replies.
+    outputs = ['{"score": 0.5, "reason": "ok"}', '{"score": 1} extra', '{"score": 1},{"score": 1}', '["score"]', None]
+    frame = spark.createDataFrame([(i, o) for i, o in enumerate(outputs)], "i int, output string")
+    rows = frame.select("i", *[c.alias(n) for n, c in evals.judge_score_columns(F.col("output")).items()]).orderBy("i").collect()
+    assert [(float(r.score), r.reason) for r in rows] == [(0.5, "ok")] + [(0.0, "parse error")] * 4
+
+
+def test_tool_use_and_declining(spark):
+    # Made-up answers: expected tool, tools used, answer text, and whether that is right.
+    long = "The answer is a long report. " * 20
+    cases = [("lookup", ["lookup"], "", True), ("lookup", ["other"], "x", False), ("lookup", [], "answered", True), ("lookup", [], "  ", False),
+             (None, ["lookup"], "x", False), (None, [], "short", True), (None, [], long, False), (None, [], long + "I cannot say.", True)]
+    rows = spark.createDataFrame([("run", str(i), *c[:3]) for i, c in enumerate(cases)],
+                                 "run_id string, question_id string, expected_tool string, tool_names array<string>, content string")
+    found = {r.question_id: r.tool_correct for r in evals.tool_call_correct(rows).collect()}
+    assert found == {str(i): c[3] for i, c in enumerate(cases)}

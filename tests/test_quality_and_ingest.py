@@ -116,3 +116,18 @@ def test_convert_landing_files_infers_types(spark, tables_dir):
     out = ingest.convert_landing_files(spark, tables_dir)
     types = dict(out.dtypes)
     assert types["order_id"] in ("int", "bigint") and types["status"] == "string"
+
+
+def test_conversion_keeps_spaces_around_text(spark, tmp_path):
+    rows = [(1, 2, "2024-01-01", "3.50", " shipped "), (2, 2, None, None, "a \"quoted\", word")]
+    schema = "order_id long, customer_id long, order_date string, total_amount string, status string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "orders_raw.parquet"))
+    found = ingest.convert_landing_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.status for r in found.collect()} == {" shipped ", "a \"quoted\", word"}
+
+
+def test_partition_values_keep_their_type(spark, tmp_path):
+    from keelson.sources import write_table
+
+    runs = spark.createDataFrame([("000000001", 1)], "run_id string, n int")
+    assert write_table(runs, str(tmp_path / "runs"), partition_by="run_id").first().run_id == "000000001"
