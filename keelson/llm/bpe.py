@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import base64
 import json
-import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from keelson.llm.schemas import extended
+from keelson.llm.word_windows import byte_groups, span_hashes
 
 MAX_VOCABULARY_BYTES = 64 << 20
 """A vocabulary is read once and sent to every task; larger files are refused."""
@@ -27,7 +28,7 @@ GROUP_BYTES = 1 << 20
 """Texts are encoded in groups of about this many bytes, which bounds a task's memory."""
 
 REMEMBERED_WORDS = 400_000
-"""A task remembers the ids of at most this many distinct words, then starts afresh."""
+"""A worker remembers the ids of about this many distinct words, then starts afresh."""
 
 
 def byte_characters() -> list[str]:
@@ -102,36 +103,71 @@ def open_tokenizer(definition: str):
     return tokenizer
 
 
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Where a space follows a visible character, or ASCII punctuation follows a letter.
+
+    Byte-level splitting always cuts there, so that the ids of a text are those of the parts
+    between the cuts. Characters that may be white space (those that begin with the bytes C2,
+    E1, E2 or E3, and ASCII controls) don't count as visible, and beyond ASCII only those of
+    Latin-1 count as letters: a cut too few changes no id.
+    """
+    at = np.flatnonzero(_MAY_CUT[data])
+    at = at[at > 2]
+    last, before = data[at - 1], data[at - 2]
+    visible = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (before != 0xC2) & ~np.isin(data[at - 3], (0xE1, 0xE2, 0xE3))
+    letter = _IS_LETTER[last] | (before == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    return at[np.where(data[at] == 0x20, visible, letter)]
+
+
+_IS_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_MAY_CUT = np.array([b == 0x20 or 0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each distinct word.
+    """Encodes texts by their words and remembers the ids of each distinct word.
 
-    Byte-level splitting always cuts in front of a space that follows a visible character,
-    so the ids of a text are those of its words, each with the space before it. Words repeat
-    far more often than whole texts, which makes this several times faster than encoding
-    every text afresh, with the same ids.
+    Words repeat far more often than whole texts. The ids are those of the whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = open_tokenizer(definition)
-        self.known: dict[str, bytes] = {}
-        self.spaces = re.compile(r"\s ")
-        self.cut = re.compile(r"(?<=\S) ")
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            some = words[at: at + 20_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(some, found))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
-            words = self.cut.split(text) if self.spaces.search(text) else text.split(" ")
-            split.append([words[0], *[" " + w for w in words[1:]]])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(list({w for words in split for w in words}.difference(self.known)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<i4") for words in split]
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[int, int] = {}
+        self.ids, self.begins, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, hashes: list[int], words: list[str]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        self.places.update(zip(hashes, range(len(self.lengths), len(self.lengths) + len(ids))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.int32)])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(position of the first text, where the ids of each text begin and their end, ids) for groups of texts."""
+        for at, data, offsets in byte_groups(texts):
+            start = np.union1d(offsets[:-1][offsets[:-1] < len(data)], word_cuts(data))
+            end = np.append(start[1:], len(data))[: len(start)]
+            hashes, sample, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+            if len(self.places) > REMEMBERED_WORDS:
+                self.forget()
+            hashes = hashes.tolist()
+            new = [i for i, h in enumerate(hashes) if h not in self.places]
+            spans = zip(start[sample[new]].tolist(), end[sample[new]].tolist()) if new else ()
+            raw = data.tobytes()
+            self.learn([hashes[i] for i in new], [raw[a:b].decode("utf-8") for a, b in spans])
+            word = np.fromiter(map(self.places.__getitem__, hashes), dtype=np.int64, count=len(hashes))[which]
+            begins, counts = self.begins[word], self.lengths[word]
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            yield at, ends[np.searchsorted(start, offsets)], self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], counts)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a definition; a worker process keeps it from task to task."""
+    return WordEncoder(definition)
 
 
 def id_lists(rows: list) -> pa.ListArray:
@@ -151,19 +187,23 @@ def encode_texts(docs: DataFrame, definition: str, with_offsets: bool = False) -
     kept = [c for c in docs.columns if c != "text"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordEncoder(shared.value)
+        words = word_encoder(shared.value)
+        for batch in batches:
+            for at, bounds, ids in words.encode(batch["text"]):
+                columns = [batch[c].slice(at, len(bounds) - 1) for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)], names=[*kept, "token_ids"])
+
+    def encode_with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = open_tokenizer(shared.value)
         for batch in batches:
             for at, texts in text_slices(batch["text"]):
-                columns = [batch[c].slice(at, len(texts)) for c in kept]
-                if with_offsets:
-                    found = words.tokenizer.encode_batch(texts, add_special_tokens=False)
-                    columns += [id_lists([e.ids for e in found]), id_lists([[start for start, _ in e.offsets] for e in found])]
-                else:
-                    columns.append(id_lists(words.encode(texts)))
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "token_ids"] + ["token_starts"] * with_offsets)
+                found = tokenizer.encode_batch(texts, add_special_tokens=False)
+                columns = [*(batch[c].slice(at, len(texts)) for c in kept), id_lists([e.ids for e in found]),
+                           id_lists([[start for start, _ in e.offsets] for e in found])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "token_ids", "token_starts"])
 
     added = "token_ids array<int>" + ", token_starts array<int>" * with_offsets
-    return docs.select(*kept, "text").mapInArrow(encode, extended(docs.select(*kept).schema, added))
+    return docs.select(*kept, "text").mapInArrow(encode_with_offsets if with_offsets else encode, extended(docs.select(*kept).schema, added))
 
 
 def token_bytes(definition: str) -> list[bytes]:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.bpe import WordEncoder, text_slices
+from keelson.llm.bpe import word_encoder
 
 NO_ID = -(1 << 63)
 """Stands for a NULL document id in ``.docs`` files."""
@@ -54,17 +54,15 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         for batch in batches:
             if words is None and batch.num_rows:
                 store.create_dir(at.rpartition("/")[0], recursive=True)
-                words, files = WordEncoder(shared.value), [store.open_output_stream(f"{at}.{x}") for x in ("ids", "offsets", "docs")]
-            for first, texts in text_slices(batch["text"]):
-                lists = words.encode(texts)
-                ends = np.cumsum([len(x) + 1 for x in lists])
-                ids = np.full(ends[-1], end_id, dtype=f"<u{width}")
-                for x, end in zip(lists, ends):
-                    ids[end - 1 - len(x): end - 1] = x
+                words, files = word_encoder(shared.value), [store.open_output_stream(f"{at}.{x}") for x in ("ids", "offsets", "docs")]
+            for first, bounds, found in words.encode(batch["text"]):
+                n = len(bounds) - 1
+                ends = bounds[1:] + np.arange(1, n + 1)
+                ids = np.insert(found.astype(f"<u{width}"), bounds[1:], end_id)
                 files[0].write(ids.tobytes())
                 files[1].write((total + np.concatenate([[0], ends[:-1]])).astype("<i8").tobytes())
-                files[2].write(np.asarray(batch["doc_id"].slice(first, len(texts)).fill_null(NO_ID)).astype("<i8").tobytes())
-                total, n_docs = total + int(ends[-1]), n_docs + len(texts)
+                files[2].write(np.asarray(batch["doc_id"].slice(first, n).fill_null(NO_ID)).astype("<i8").tobytes())
+                total, n_docs = total + int(ends[-1]), n_docs + n
         if files:
             files[1].write(np.array([total], dtype="<i8").tobytes())
             for f in files:

@@ -1,10 +1,11 @@
 """Vectorized word and word-window hashes of whole texts, for Arrow batches inside tasks.
 
 Words are maximal runs of characters other than the space and the ASCII controls 9-13; with
-``punctuation=False`` ASCII punctuation separates words too. All functions work on the UTF-8 bytes of many texts at once with numpy, so a task handles
-millions of words per second without creating a Python string for any of them. Hashes are
-64 bits wide: texts with equal windows always get equal hashes, and unequal windows
-collide with a probability of about 2^-60 a pair.
+``punctuation=False`` ASCII punctuation separates words too. All functions work on the UTF-8
+bytes of many texts at once with numpy, so a task handles millions of words per second
+without creating a Python string for any of them. Hashes are 64 bits wide: texts with equal
+windows always get equal hashes, and unequal windows collide with a probability of about
+2^-60 a pair.
 """
 
 from __future__ import annotations
@@ -50,6 +51,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """The hash of each span of bytes; ``values`` holds a number for each byte."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * _powers(_BASE, len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * _powers(_BASE_INVERSE, len(data) + 1)[start])
+
+
 class Words:
     """The words of a group of texts: ``hash`` and ``text`` (index of the text) per word,
     ``start`` and ``end`` as byte positions inside ``data``, and ``first``: the index of each
@@ -69,9 +77,7 @@ class Words:
         ends[lasts] = inside[lasts]
         self.start = np.flatnonzero(begins)
         self.end = np.flatnonzero(ends) + 1
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_BYTE_VALUE if lower else _BYTE_VALUE)[data] * _powers(_BASE, n), out=total[1:])
-        self.hash = mix((total[self.end] - total[self.start]) * _powers(_BASE_INVERSE, n + 1)[self.start])
+        self.hash = span_hashes(data, self.start, self.end, _LOWER_BYTE_VALUE if lower else _BYTE_VALUE)
         self.first = np.searchsorted(self.start, offsets)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
 
@@ -101,9 +107,9 @@ class Words:
         return at, value
 
 
-def text_groups(texts: pa.Array, lower: bool = True, punctuation: bool = True,
-                chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, Words]]:
-    """(position of the first text, ``Words``) for consecutive groups of texts; NULL counts as empty."""
+def byte_groups(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(position of the first text, UTF-8 bytes, where each text begins in them and their end) for
+    consecutive groups of texts; NULL counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
@@ -111,10 +117,16 @@ def text_groups(texts: pa.Array, lower: bool = True, punctuation: bool = True,
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + chunk_bytes, side="right")) - 1)
         to = min(to, len(texts))
-        yield at, Words(data[bounds[at]: bounds[to]], bounds[at: to + 1] - bounds[at], lower, punctuation)
+        yield at, data[bounds[at]: bounds[to]], bounds[at: to + 1] - bounds[at]
         at = to
 
 
+def text_groups(texts: pa.Array, lower: bool = True, punctuation: bool = True) -> Iterator[tuple[int, Words]]:
+    """(position of the first text, ``Words``) for consecutive groups of texts; NULL counts as empty."""
+    for at, data, offsets in byte_groups(texts):
+        yield at, Words(data, offsets, lower, punctuation)
+
+
 def distinct_per_text(text: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, value) pairs, ordered by text and value."""
     order = np.lexsort((value, text))

@@ -20,7 +20,8 @@ from keelson.llm.word_windows import Words
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Made-up texts: nothing, runs of spaces, special tokens as text, characters of several bytes.
-ODD = [None, "", "   ", "a  b \n\n c", "<|endoftext|> it's 12½ €5 中文字 😀😀 ----= é", "x" * 3000]
+ODD = [None, "", "   ", "a  b \n\n c", "<|endoftext|> it's 12½ €5 中文字 😀😀 ----= é", "x" * 3000,
+       "x   y", "é  é\u3000  b", "a\x1c  \t b", " \n", "日本 語   \n x", "\u0085   x", "don't a.b,c-d—.e 's É.x ß!? ÷. ×,"]
 
 
 def documents(spark, texts):
