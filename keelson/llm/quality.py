@@ -8,11 +8,14 @@ distributions, divided by the number of n-grams. Documents under a fixed score a
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACES = r"[\x20\x09-\x0D]+"
+SPACES = "\t\n\v\f\r"
+VISIBLE = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 10_000
 MAX_TRUSTED = 20_000
@@ -53,6 +56,11 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_
     return (np.log(target / target.sum()) - np.log(raw / raw.sum())).tolist()
 
 
+def replace_each(text: Column, characters: str, by: str) -> Column:
+    """Replace single characters one after another: plain searches, many times faster than ``translate`` or a pattern."""
+    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(by)), characters, text)
+
+
 def measure_base(docs: DataFrame) -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (long).
 
@@ -61,12 +69,11 @@ def measure_base(docs: DataFrame) -> DataFrame:
     least twice in the text.
     """
     text, words = F.coalesce("text", F.lit("")), F.col("_words")
-    visible = F.translate(text, " \t\n\x0b\f\r", "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\f\r", "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(VISIBLE))
     docs = docs.withColumns({
-        "_words": F.array_remove(F.split(text, SPACES), ""),
-        "word_chars": F.length(visible).cast("long"),
-        "n_symbols": (F.length(visible) - F.length(F.translate(visible, SYMBOLS, ""))).cast("long"),
+        "_words": F.array_remove(F.split(replace_each(text, SPACES, " "), " "), ""),
+        "word_chars": F.length(replace_each(text, " " + SPACES, "")).cast("long"),
+        "n_symbols": (F.octet_length(text) - F.octet_length(replace_each(text, SYMBOLS, ""))).cast("long"),
         "_lines": lines,
     })
     docs = docs.withColumns({
