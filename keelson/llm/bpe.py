@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -93,9 +94,13 @@ def text_slices(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int,
 
 
 def open_tokenizer(definition: str):
-    """A tokenizer that treats the spelling of a special token inside a text as ordinary text."""
+    """A tokenizer that treats the spelling of a special token inside a text as ordinary text.
+
+    It uses one thread unless the environment says otherwise, as Spark runs a task on each core.
+    """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
