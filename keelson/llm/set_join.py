@@ -76,11 +76,12 @@ def sketch(hashes: np.ndarray) -> bytes:
 
 def furthest(sizes: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
     """The most sketch bytes in which two linked sets of these sizes may differ: the expected
-    number and five standard deviations."""
+    number and five standard deviations. For small sets it is the number of n-grams that may
+    differ, with a little added so that rounding never takes it below a whole number."""
     def parts(n: np.ndarray) -> np.ndarray:
         return 2.0 ** np.maximum(9, np.floor(np.log2(np.maximum(n, 1))))
 
-    apart = (1 - threshold) / (1 + threshold) * (sizes + other)
+    apart = (1 - threshold) / (1 + threshold) * (sizes + other) + 1e-6
     share = 1 - np.exp(-apart / np.minimum(parts(sizes), parts(other)))
     most = SKETCH_BYTES * share + 5 * np.sqrt(SKETCH_BYTES * share * (1 - share)) + 1
     return np.where(parts(sizes) == parts(other), np.minimum(most, np.where(parts(sizes) == 512, apart, most)), SKETCH_BYTES)
@@ -129,7 +130,7 @@ def link_documents(docs: DataFrame, size: int = 5, threshold_percent: int = 80)
         key, doc = (c[order] for c in columns)
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         count = np.diff(np.append(first, len(key)))
-        members = np.add.reduceat(mix(doc.view(np.uint64)), first)
+        members = np.add.reduceat(mix(doc.view(np.uint64)) | np.uint64(1), first)  # no id adds 0
         _, unique = np.unique(members, return_index=True)
         keep = np.zeros(len(first), dtype=bool)
         keep[unique] = True

@@ -94,6 +94,15 @@ def test_links_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_links_at_exactly_the_threshold(spark):
+    texts = []
+    for n in range(20, 101, 10):
+        words = [f"w{n}x{i}" for i in range(n + 4)]
+        texts += [" ".join(words), " ".join(words[: n * 8 // 10 + 4])]
+    found = {r.doc_id: r.component_id for r in link_documents(documents(spark, texts), 5, 80).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     random.seed(6)
     words = [f"w{i}" for i in range(5000)]
