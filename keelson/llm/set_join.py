@@ -16,6 +16,7 @@ then the pairs that are still in different groups follow.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,12 @@ from keelson.llm.word_windows import distinct_per_text, mix, text_groups
 from keelson.sources import new_table_path, write_table
 
 POSTED_PARTS = 48
-"""A large set posts this many of its parts at most. Linked sets agree on four parts in ten or
-more, so that none of these agree has a probability below 1e-10."""
+"""A large set posts this many of its parts at most. Linked sets agree on nearly four parts in
+ten or more, so that none of these agree has a probability of about 1e-10."""
+
+DEALT_PARTS = 32
+"""Sets with fewer parts deal their n-grams several times, to this many parts altogether: a
+single dealing may leave linked sets without a common part that holds anything."""
 
 SKETCH_BYTES = 512
 BLOOM_WORDS = 1 << 18
@@ -41,25 +46,33 @@ def subset_boundary(threshold: float) -> int:
     return max((n for n in range(1, POSTED_PARTS) if int(apart * 2 * n + 1e-9) <= 1 and n + 1 <= POSTED_PARTS), default=1)
 
 
+def part_level(n: int, threshold: float) -> int:
+    """Sets of this size have 2 ** level parts: more than the n-grams in which two of them may differ."""
+    return max(2, int((1 - threshold) / (1 + threshold) * 2 * n + 1e-9).bit_length())
+
+
 def post(hashes: np.ndarray, boundary: int, threshold: float) -> np.ndarray:
     """The keys of all lists that a set of (sorted, distinct) n-gram hashes belongs to."""
     n, keys = len(hashes), []
     if n <= boundary + 1:
         total = hashes.sum(dtype=np.uint64)
         keys.append(mix(np.concatenate([[total], total - hashes]).astype(np.uint64)))
-    if n > boundary * threshold:
-        own = max(0, int(np.log2(n / 3)))
-        levels = {own} | {max(0, int(np.log2(n * x / 3))) for x in (threshold, 1 / threshold)}
-        for level in sorted(levels):
-            if level == 0:
-                keys.append(mix(np.array([hashes.min()], dtype=np.uint64)))
-            part = hashes >> np.uint64(64 - level) if level else np.zeros(n, dtype=np.uint64)
-            posted = np.arange(min(1 << level, POSTED_PARTS), dtype=np.uint64)
-            cuts = np.searchsorted(part, np.append(posted, posted[-1] + np.uint64(1)))
-            sums = np.zeros(cuts[-1] + 1, dtype=np.uint64)
-            np.cumsum(mix(hashes[: cuts[-1]]), out=sums[1:])
-            filled = (cuts[1:] > cuts[:-1]) | (level <= 3)
-            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + (posted << np.uint64(8)) + np.uint64(level + 1))[filled])
+    smallest, largest = math.ceil(n * threshold - 1e-9), int(n / threshold + 1e-9)
+    if largest > boundary + 1:
+        for level in range(part_level(smallest, threshold), part_level(largest, threshold) + 1):
+            shift = np.uint64(64 - level)
+            if 1 << level <= DEALT_PARTS:
+                dealing = np.arange(DEALT_PARTS >> level, dtype=np.uint64)[:, None]
+                part = (mix(hashes ^ mix(dealing + np.uint64(1))) >> shift) + (dealing << np.uint64(level))
+                sums = np.zeros(DEALT_PARTS, dtype=np.uint64)
+                np.add.at(sums, part.ravel().astype(np.int64), np.tile(mix(hashes), len(dealing)))
+            else:
+                cuts = np.searchsorted(hashes >> shift, np.arange(POSTED_PARTS + 1, dtype=np.uint64))
+                total = np.zeros(cuts[-1] + 1, dtype=np.uint64)
+                np.cumsum(mix(hashes[: cuts[-1]]), out=total[1:])
+                sums = total[cuts[1:]] - total[cuts[:-1]]
+            posted = np.arange(len(sums), dtype=np.uint64)
+            keys.append(mix(mix(sums) + (posted << np.uint64(8)) + np.uint64(level + 1))[sums != 0])
     return np.unique(np.concatenate(keys))
 
 

@@ -13,7 +13,7 @@ from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
 from keelson.llm.decontamination import find_items, least_edits
 from keelson.llm.language import identify_language, language_profiles
 from keelson.llm.license_scan import scan_licenses
-from keelson.llm.set_join import link_documents
+from keelson.llm.set_join import link_documents, post, subset_boundary
 from keelson.llm.sharding import assign_shards
 from keelson.llm.word_pieces import PieceCounter, count_tokens
 from keelson.llm.word_windows import Words
@@ -103,6 +103,38 @@ def test_links_at_exactly_the_threshold(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_short_near_copies_share_a_list():
+    rng = np.random.default_rng(7)
+    for percent in (80, 85):
+        boundary = subset_boundary(percent / 100)
+        for large in range(6, 51):
+            for small in range(1, large + 1):
+                common = -(-percent * (small + large) // (100 + percent))
+                for _ in range(20 if common <= small else 0):
+                    grams = rng.integers(1 << 63, size=small + large - common).astype(np.uint64) << np.uint64(1)
+                    one, other = np.sort(grams[:small]), np.sort(grams[small - common:])
+                    assert np.intersect1d(post(one, boundary, percent / 100), post(other, boundary, percent / 100)).size
+
+
+def test_links_of_short_texts_equal_brute_force(spark):
+    random.seed(8)
+    texts = []
+    for n in range(6, 51):
+        for _ in range(3):
+            words = [f"w{random.randrange(10**9)}" for _ in range(n + 4)]
+            cut = random.randrange(n // 5 + 2)
+            texts += [" ".join(words), " ".join(words[cut // 2: len(words) - cut + cut // 2])]
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    expected = {}
+    for i in range(0, len(texts), 2):
+        one, other = shingles(texts[i]), shingles(texts[i + 1])
+        expected |= {i: i, i + 1: i if 100 * len(one & other) >= 80 * len(one | other) else i + 1}
+    found = {r.doc_id: r.component_id for r in link_documents(documents(spark, texts), 5, 80).collect()}
+    assert found == expected
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     random.seed(6)
     words = [f"w{i}" for i in range(5000)]
