@@ -6,6 +6,9 @@ A CGK random walk turns a sequence of words into a longer one such that a small
 distance becomes a small Hamming distance. Sampling a few places of that sequence gives a
 hash key; with enough walks, a near window meets its item under one of the keys. The windows
 that meet an item are then compared with it by exact edit distance over words.
+
+Longer walks drift further apart, so long items are cut into pieces, each placed and walked
+by itself. If the whole item is within the allowed share of edits, so is one of its pieces.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ from keelson.llm.word_windows import mix, text_groups
 
 MAX_EDIT_SHARE = 0.2
 WALKS = 48
+PIECE_WORDS = 32
+"""Items with more words are cut into even pieces of at most so many."""
 SAMPLED_PLACES = 3
 PADDING = 16
-"""Items and their windows are padded to a multiple of so many words, to be walked together."""
+"""Pieces and their windows are padded to a multiple of so many words, to be walked together."""
 MAX_ITEM_BYTES = 64 << 20
 
 
@@ -83,26 +88,30 @@ def padded_width(length: int) -> int:
 
 
 class ItemIndex:
-    """Items with their shared runs and walk keys."""
+    """Items and their pieces, with the shared runs and walk keys of the pieces."""
 
     def __init__(self, items: list[tuple[int, str]], max_edit_share: float):
-        self.share, self.items, self.runs = max_edit_share, [], {1: {}, 2: {}, 3: {}}
+        self.share, self.items, self.pieces, self.runs = max_edit_share, [], [], {1: {}, 2: {}, 3: {}}
         for item_id, text in items:
             for _, words in text_groups(pa.array([text or ""]), punctuation=False):
                 n = len(words.hash)
                 if not n:
                     continue
-                size = shared_run(n, int(max_edit_share * n))
-                for at, run in zip(*(x.tolist() for x in words.windows(size, whole_if_short=False))):
-                    self.runs[size].setdefault(run, []).append((len(self.items), at))
+                cuts = np.linspace(0, n, -(-n // PIECE_WORDS) + 1).astype(int).tolist()
+                for first, last in zip(cuts[:-1], cuts[1:]):
+                    size = shared_run(last - first, int(max_edit_share * (last - first)))
+                    _, runs = words.windows(size, whole_if_short=False)
+                    for at in range(first, last - size + 1):
+                        self.runs[size].setdefault(int(runs[at]), []).append((len(self.pieces), at - first))
+                    self.pieces.append((len(self.items), first, words.hash[first:last]))
                 self.items.append((item_id, words.hash))
-        self.keys = np.zeros((len(self.items), WALKS), dtype=np.uint64)
-        widths = [padded_width(len(words)) for _, words in self.items]
+        self.keys = np.zeros((len(self.pieces), WALKS), dtype=np.uint64)
+        widths = [padded_width(len(piece)) for _, _, piece in self.pieces]
         for width in set(widths):
             own = [i for i, w in enumerate(widths) if w == width]
             padded = np.zeros((len(own), width), dtype=np.uint64)
             for row, i in enumerate(own):
-                padded[row, : len(self.items[i][1])] = self.items[i][1]
+                padded[row, : len(self.pieces[i][2])] = self.pieces[i][2]
             self.keys[own] = walk_keys(padded)
         self.known = {size: np.array(sorted(runs), dtype=np.uint64) for size, runs in self.runs.items() if runs}
 
@@ -139,26 +148,31 @@ def find_items(docs: DataFrame, items: DataFrame, max_edit_share: float = MAX_ED
             start, runs = words.windows(size, whole_if_short=False)
             near = known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs
             for first, run in zip(start[near].tolist(), runs[near].tolist()):
-                placed.update((item, int(words.text[first]), first - offset) for item, offset in own.runs[size][run])
+                placed.update((piece, int(words.text[first]), first - offset) for piece, offset in own.runs[size][run])
         groups = defaultdict(list)
-        for item, text, first in sorted(placed):
-            groups[padded_width(len(own.items[item][1]))].append((item, text, first))
-        best = {}
+        for piece, text, first in sorted(placed):
+            groups[padded_width(len(own.pieces[piece][2]))].append((piece, text, first))
+        near = set()
         for width, places in groups.items():
             which, texts, firsts = (np.array(x) for x in zip(*places))
             low, high = words.first[texts], words.first[texts + 1]
-            lengths = np.array([len(own.items[item][1]) for item in which.tolist()])
+            lengths = np.array([len(own.pieces[piece][2]) for piece in which.tolist()])
             at = firsts[:, None] + np.arange(width)
             inside = (at >= low[:, None]) & (at < np.minimum(high, firsts + lengths)[:, None])
             sequences = np.where(inside, words.hash[np.clip(at, 0, len(words.hash) - 1)], np.uint64(0))
             met = (walk_keys(sequences) == own.keys[which]).any(axis=1)
-            for item, text, first, a, b in zip(*(x[met].tolist() for x in (which, texts, firsts, low, high))):
-                pattern, slack = own.items[item][1], int(own.share * len(own.items[item][1]))
-                if best.get((text, item), 1) > 0:
-                    part = words.hash[max(a, first - slack): min(b, first + len(pattern) + slack)].tolist()
-                    edits, _ = least_edits(pattern.tolist(), part)
-                    if edits <= slack:
-                        best[text, item] = min(edits, best.get((text, item), edits))
+            for piece, text, first in zip(*(x[met].tolist() for x in (which, texts, firsts))):
+                item, offset, _ = own.pieces[piece]
+                near.add((item, text, first - offset))
+        best = {}
+        for item, text, first in sorted(near):
+            pattern, slack = own.items[item][1], int(own.share * len(own.items[item][1]))
+            if best.get((text, item), 1) > 0:
+                low, high = words.first[text], words.first[text + 1]
+                part = words.hash[max(low, first - slack): max(low, min(high, first + len(pattern) + slack))].tolist()
+                edits, _ = least_edits(pattern.tolist(), part)
+                if edits <= slack:
+                    best[text, item] = min(edits, best.get((text, item), edits))
         return [(text, own.items[item][0], edits, len(own.items[item][1])) for (text, item), edits in sorted(best.items())]
 
     rows = docs.select("doc_id", "text")

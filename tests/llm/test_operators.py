@@ -152,6 +152,19 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     assert least_edits([1, 2, 3, 4], [9, 1, 3, 4, 9]) == (1, 4)
 
 
+def test_long_items_are_found_with_words_added_or_removed(spark):
+    random.seed(9)
+    items = [[f"w{random.randrange(5000)}" for _ in range(n)] for n in (100, 150, 200) for _ in range(10)]
+    texts = []
+    for item in items:
+        places = set(random.sample(range(len(item)), len(item) // 5))
+        texts.append(" ".join(w for at, w in enumerate(item) if at not in places))
+        texts.append(" ".join(f"added {w}" if at in places else w for at, w in enumerate(item)))
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(documents(spark, texts), table).collect()}
+    assert found <= {(i, i // 2) for i in range(len(texts))} and len(found) >= 0.98 * len(texts)
+
+
 def test_license_notices(spark):
     texts = ["Some text. released under the MIT license!", "Licensed under CC BY-NC 4.0.", "no licence here at all, sorry", None, ""]
     assert {(r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
