@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,16 @@ MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
 MAX_NOTICE_BYTES = 16 << 20
 
-# Short notices and opening sentences by which widely used licences are declared.
+# Notices and opening sentences by which widely used licences are declared. Where licences share
+# an opening, it bears the name of the family; the full texts in ``licenses`` tell them apart.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "This project is licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
@@ -41,12 +43,32 @@ NOTICES = [
     ("LGPL", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "This project is licensed under the zlib License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+NOTICES += [
+    (f"{name}-{version}", f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+                          f"License as published by the Free Software Foundation, either version {version[0]} of the License, or (at your option) any later version")
+    for name, kind, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"))
+]
+
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for code, title in CREATIVE_COMMONS.items():
+    for version, area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        NOTICES.append((f"CC-{code}-{version}", f"Licensed under CC {code} {version}"))
+        NOTICES += [(f"CC-{code}-{version}", f"{start} {article} Creative Commons {title} {version} {area} License")
+                    for start in ("Licensed under", "This work is licensed under") for article in ("a", "the")]
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """``NOTICES`` and the full texts of common licences."""
+    files = sorted((f for f in (resources.files("keelson.llm") / "licenses").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return NOTICES + [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files]
 
 
 def band_count(similarity: float, miss: float = MISS_PROBABILITY) -> int:
@@ -93,13 +115,16 @@ class NoticeIndex:
         return found
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per notice found in a text: ``doc_id``, ``license``, ``containment`` and ``passage``.
 
-    ``notices`` are (licence, text) pairs; those of fewer than five words are ignored, and
-    case and punctuation don't count. Where matches overlap, the one with the highest
-    containment stays, then the longest. A NULL or short text has no match.
+    ``notices`` are (licence, text) pairs, ``known_notices()`` if not given; those of fewer than
+    five words are ignored, and case and punctuation don't count. Where matches overlap, the one
+    with the most shingles found stays, less those it lacks: a full text wins over its opening
+    sentence, and of similar licences the one whose own clauses are there. A NULL or short text
+    has no match.
     """
+    notices = known_notices() if notices is None else notices
     if sum(len(text) for _, text in notices) > MAX_NOTICE_BYTES:
         raise ValueError(f"notices of more than {MAX_NOTICE_BYTES} characters")
     shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, min_containment).__dict__)
@@ -116,14 +141,15 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
                     texts = words.text[start[own]]
                     for text in np.unique(texts).tolist():
                         hit = own[texts == text]
-                        share = len(np.unique(hashes[hit])) / len(index.shingles[notice])
+                        held, size = len(np.unique(hashes[hit])), len(index.shingles[notice])
+                        share = held / size
                         if share >= index.containment:
-                            matches.append((-share, -len(hit), int(start[hit[0]]), int(start[hit[-1]]) + SHINGLE_WORDS, index.names[notice], text))
+                            matches.append((size - 2 * held, -len(hit), int(start[hit[0]]), int(start[hit[-1]]) + SHINGLE_WORDS, index.names[notice], text, share))
                 taken, rows = [], []
-                for share, _, first, last, name, text in sorted(matches):
+                for _, _, first, last, name, text, share in sorted(matches):
                     if all(last <= a or first >= b for a, b in taken):
                         taken.append((first, last))
-                        rows.append((at + text, name, -share, words.data[words.start[first]: words.end[last - 1]].tobytes().decode("utf-8", "replace")))
+                        rows.append((at + text, name, share, words.data[words.start[first]: words.end[last - 1]].tobytes().decode("utf-8", "replace")))
                 if rows:
                     which, names, shares, passages = zip(*sorted(rows))
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(names), pa.array(shares), pa.array(passages)],

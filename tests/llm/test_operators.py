@@ -12,7 +12,7 @@ from keelson.llm import queries
 from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
 from keelson.llm.decontamination import find_items, least_edits
 from keelson.llm.language import identify_language, language_profiles
-from keelson.llm.license_scan import scan_licenses
+from keelson.llm.license_scan import known_notices, scan_licenses
 from keelson.llm.set_join import link_documents, post, subset_boundary
 from keelson.llm.sharding import assign_shards
 from keelson.llm.word_pieces import PieceCounter, count_tokens
@@ -170,6 +170,20 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_long_notices_and_full_license_texts(spark):
+    full = {name: text for name, text in known_notices() if len(text) > 500}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "Zlib", "BSL-1.0", "GPL-2.0", "Apache-2.0"} <= set(full)
+    cases = [(name, f"Some project. {text} The end.") for name, text in full.items()]
+    cases += [
+        ("BSD-3-Clause", full["BSD-3-Clause"].replace("the copyright holder nor", "Example Company nor")),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-NC-4.0", "All pages are licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which"),
+    ]
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, [text for _, text in cases])).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(cases)}
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     profiles = language_profiles(docs.filter("doc_id % 5 <> 0"))
