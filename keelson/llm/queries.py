@@ -18,6 +18,7 @@ from keelson.llm.license_scan import scan_licenses
 from keelson.llm.quality import fit_ratios, judge_documents
 from keelson.llm.set_join import link_documents
 from keelson.llm.sharding import assign_shards
+from keelson.llm.similarity_sketch import remove_near_copies
 from keelson.llm.token_files import read_manifest, read_token_files, write_token_files
 from keelson.llm.word_pieces import byte_level_counter, count_tokens
 from keelson.sources import new_table_path, read_table
@@ -93,3 +94,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """The number of words and word pieces of every document, for token budgets."""
     counter = byte_level_counter(load_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)))
     return count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), counter)
+
+
+def remove_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group of near copies stays: 4-word n-grams, Jaccard similarity 0.8 or more."""
+    return remove_near_copies(read_table(spark, tables_dir, "documents"), size=4, threshold_percent=80)
