@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
 from keelson.llm.decontamination import find_items
+from keelson.llm.hard_negatives import mine_hard_negatives
 from keelson.llm.language import identify_language, language_profiles
 from keelson.llm.license_scan import scan_licenses
 from keelson.llm.quality import fit_ratios, judge_documents
@@ -99,3 +100,10 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def remove_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of near copies stays: 4-word n-grams, Jaccard similarity 0.8 or more."""
     return remove_near_copies(read_table(spark, tables_dir, "documents"), size=4, threshold_percent=80)
+
+
+def find_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has a wrong label, as real labels do."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
