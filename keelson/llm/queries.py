@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
+from keelson.llm.collocations import mine_collocations
 from keelson.llm.decontamination import find_items
 from keelson.llm.hard_negatives import mine_hard_negatives
 from keelson.llm.language import identify_language, language_profiles
@@ -107,3 +108,8 @@ def find_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
