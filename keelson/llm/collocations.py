@@ -14,6 +14,7 @@ of the reported words.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -62,8 +63,8 @@ def in_range(rows: np.ndarray, ranges: int) -> np.ndarray:
     return (mix(place) % np.uint64(ranges)).astype(np.int64)
 
 
-def sequence_hash(rows: np.ndarray) -> np.ndarray:
-    total = np.zeros(rows.shape[1], dtype=np.uint64)
+def sequence_hash(rows: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    total = np.zeros(len(rows[0]), dtype=np.uint64)
     for row in rows:
         total = mix(total + row)
     return total
@@ -74,40 +75,59 @@ def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def count_codes(codes: list[np.ndarray], sizes: list[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct sequences of small codes (``codes[k]`` under ``sizes[k]``) in sorted order, and their counts."""
+    if math.prod(sizes) >= 1 << 64:
+        rows, counts = add_equal(np.stack(codes), np.ones(len(codes[0]), dtype=np.int64))
+        return list(rows), counts
+    key = np.zeros(len(codes[0]), dtype=np.uint64)
+    for code, size in zip(codes, sizes):
+        key = key * np.uint64(size) + code.astype(np.uint64)
+    key.sort()
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, dtype=np.int64)
+    left, found = key[first], []
+    for size in reversed(sizes):
+        left, code = np.divmod(left, np.uint64(size))
+        found.append(code.astype(np.int64))
+    return found[::-1], np.diff(np.append(first, len(key)))
+
+
 def count_shards(batches: Iterator[pa.RecordBatch], orders: tuple, ranges: int, bits=None) -> Iterator[pa.RecordBatch]:
     """Automata of the counts of all sequences of the language and ``order`` words, by range.
 
     With ``bits``, only sequences whose first and last ``order`` - 1 words are in the bit table.
     """
-    waiting, n_words = {k: [] for k in orders}, 0
-
-    def shard() -> Iterator[pa.RecordBatch]:
-        for order, parts in waiting.items():
-            rows = np.concatenate(parts, axis=1)
-            if rows.shape[1]:
-                rows, counts = add_equal(np.concatenate([in_range(rows, ranges).astype(np.uint64)[None], rows]), np.ones(rows.shape[1], dtype=np.int64))
-                cuts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
-                automata = [build(rows[1:, a:b], counts[a:b]) for a, b in zip(cuts, [*cuts[1:], rows.shape[1]])]
-                yield pa.RecordBatch.from_arrays([pa.array([order] * len(cuts), pa.int32()), pa.array(rows[0, cuts].astype(np.int32)), *as_columns(automata)],
-                                                 names=["order", "range", "sizes", "labels", "arcs"])
-            parts.clear()
-
-    for words, lang, piece in word_groups(batches):
-        n = len(words.hash)
+    def shard(parts: list) -> Iterator[pa.RecordBatch]:
+        word, lang, piece = (np.concatenate(x) for x in zip(*parts))
+        (names, word_code), (langs, lang_code) = (np.unique(x, return_inverse=True) for x in (word, lang))
         for order in orders:
-            length = max(order, 1)
-            at = np.flatnonzero(piece[: max(0, n - length + 1)] == piece[length - 1:]) if n >= length else np.zeros(0, dtype=np.int64)
-            if bits is not None:
-                known = has_bit(bits.value, sequence_hash(np.stack([lang[: n - length + 2], *(words.hash[k: n - length + 2 + k] for k in range(length - 1))]))) \
-                    if len(at) else np.zeros(0, dtype=bool)
+            ends = len(word) - max(order, 1) + 1
+            at = np.flatnonzero(piece[:ends] == piece[len(word) - ends:]) if ends > 0 else np.zeros(0, dtype=np.int64)
+            if bits is not None and len(at):
+                known = has_bit(bits.value, sequence_hash([lang[: ends + 1], *(word[k: ends + 1 + k] for k in range(order - 1))]))
                 at = at[known[at] & known[at + 1]]
-            waiting[order].append(np.stack([lang[at], *(words.hash[at + k] for k in range(order))]))
-        n_words += n
+            codes, counts = count_codes([lang_code[at], *(word_code[at + k] for k in range(order))], [len(langs)] + [len(names)] * order)
+            if not len(counts):
+                continue
+            rows = np.stack([langs[codes[0]], *(names[c] for c in codes[1:])])
+            place = in_range(rows, ranges)
+            by_range = np.argsort(place.astype(np.uint16), kind="stable")
+            place, rows, counts = place[by_range], rows[:, by_range], counts[by_range]
+            cuts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            automata = [build(rows[:, a:b], counts[a:b]) for a, b in zip(cuts, [*cuts[1:], len(place)])]
+            yield pa.RecordBatch.from_arrays([pa.array([order] * len(cuts), pa.int32()), pa.array(place[cuts].astype(np.int32)), *as_columns(automata)],
+                                             names=["order", "range", "sizes", "labels", "arcs"])
+
+    parts, n_words, n_pieces = [], 0, 0
+    for words, lang, piece in word_groups(batches):
+        if len(piece):
+            parts.append((words.hash, lang, piece + n_pieces))
+            n_words, n_pieces = n_words + len(piece), n_pieces + piece[-1] + 1
         if n_words >= SHARD_WORDS:
-            yield from shard()
-            n_words = 0
-    if n_words:
-        yield from shard()
+            yield from shard(parts)
+            parts, n_words = [], 0
+    if parts:
+        yield from shard(parts)
 
 
 def unite_range(table: pa.Table, least: int) -> pa.Table:
@@ -194,7 +214,7 @@ def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, covere
     """
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
     row = f"order int, range int, {COLUMNS}"
 
     def stored(df: DataFrame, name: str) -> DataFrame:
