@@ -36,26 +36,46 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
-def customer_order_metrics(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer row: staged attributes and order metrics (0 value and mean without orders)."""
-    metrics = orders.groupBy("customer_id").agg(
+FIGURES = {
+    "total_orders": F.sum, "order_value": F.sum, "valued_orders": F.sum, "first_order_date": F.min,
+    "last_order_date": F.max, "cancelled_orders": F.sum, "returned_orders": F.sum,
+}
+"""Order figures of a customer, each with the function that adds figures of further orders."""
+
+
+def order_figures(orders: DataFrame) -> DataFrame:
+    """Per customer id: counts, sums and first and last dates that can be added up over sets of orders."""
+    return orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_amount").alias("lifetime_value"),
-        F.avg("total_amount").alias("avg_order_value"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("order_value"),
+        F.count("total_amount").alias("valued_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_if(F.col("status") == "CANCELLED").alias("cancelled_orders"),
         F.count_if(F.col("status") == "RETURNED").alias("returned_orders"),
     )
+
+
+def add_figures(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The figures of two disjoint sets of orders as one, without reading the orders again."""
+    types = dict(stored.dtypes)
+    return stored.unionByName(new).groupBy("customer_id").agg(*[
+        add(c).cast(types[c]).alias(c) for c, add in FIGURES.items()
+    ], *[F.max(c).alias(c) for c in stored.columns if c != "customer_id" and c not in FIGURES])
+
+
+def metrics_from_figures(customers: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per customer row: staged attributes and order metrics (0 value and mean without orders)."""
     zero = F.lit(0).cast("bigint")
-    return customers.join(metrics, "customer_id", "left").select(
+    mean = F.try_divide(F.col("order_value"), F.col("valued_orders").cast("decimal(20,0)"))
+    return customers.join(figures, "customer_id", "left").select(
         "customer_id",
         trim_spaces(F.col("name")).alias("customer_name"),
         normalize_email(F.col("email")).alias("email"),
         F.col("created_at").alias("customer_since"),
         F.coalesce("total_orders", zero).alias("total_orders"),
-        F.coalesce(F.col("lifetime_value"), F.lit(0)).cast("decimal(22,2)").alias("lifetime_value"),
-        F.coalesce(F.round(F.col("avg_order_value"), 6), F.lit(0)).cast("decimal(16,6)").alias("avg_order_value"),
+        F.coalesce(F.col("order_value"), F.lit(0)).cast("decimal(22,2)").alias("lifetime_value"),
+        F.coalesce(mean, F.lit(0)).cast("decimal(16,6)").alias("avg_order_value"),
         "first_order_date",
         "last_order_date",
         F.coalesce("cancelled_orders", zero).alias("cancelled_orders"),
@@ -63,6 +83,11 @@ def customer_order_metrics(customers: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+def customer_order_metrics(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer row: staged attributes and metrics over all given orders."""
+    return metrics_from_figures(customers, order_figures(orders))
+
+
 def customer_segment(total_orders: Column, last_order_date: Column, today: Column,
                      active_days: int = 30, at_risk_days: int = 90) -> Column:
     """NO_ORDERS, ACTIVE (last order within 30 days), AT_RISK (within 90) or LAPSED."""
@@ -108,6 +133,21 @@ def build_customer_mart(customers: DataFrame, orders: DataFrame, as_of) -> DataF
     return customer_mart(customer_order_metrics(customers, orders), as_of)
 
 
+def refreshed_mart(stored: DataFrame, customers: DataFrame, figures: DataFrame, as_of) -> DataFrame:
+    """The mart's next state from its stored state and the customers' current order figures.
+
+    ``figures`` also has ``changed_at``: when orders were last added to a customer's figures.
+    Segments are judged at ``as_of`` for everyone. A row keeps its ``mart_updated_at`` unless its
+    segment changed or orders were added since.
+    """
+    before = stored.groupBy("customer_id").agg(F.max("mart_updated_at").alias("_updated_at"), F.max("customer_segment").alias("_segment"))
+    before = before.join(figures.select("customer_id", "changed_at"), "customer_id", "left")
+    same = (F.col("customer_segment") == F.col("_segment")) & ~F.coalesce(F.col("changed_at") > F.col("_updated_at"), F.lit(False))
+    fresh = customer_mart(metrics_from_figures(customers, figures), as_of)
+    return fresh.join(before, "customer_id", "left").withColumn(
+        "mart_updated_at", F.when(same, F.col("_updated_at")).otherwise(F.col("mart_updated_at"))).select(*fresh.columns)
+
+
 def customer_segment_report(mart: DataFrame) -> DataFrame:
     """Per segment: customers, share of all mart rows, mean value, orders and order value.
 

@@ -1,5 +1,6 @@
 """Readers and writers: named platform tables, CSV/JSON stages and table sinks."""
 
+from keelson.sources.published import last_publication, publish_table, read_published
 from keelson.sources.sinks import (
     new_table_path,
     overwrite_table,
@@ -12,10 +13,13 @@ from keelson.sources.tables import TableSet, read_table
 
 __all__ = [
     "TableSet",
+    "last_publication",
     "new_table_path",
     "overwrite_table",
+    "publish_table",
     "read_csv_stage",
     "read_json_stage",
+    "read_published",
     "read_table",
     "shared_dir",
     "write_clustered",
