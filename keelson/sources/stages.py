@@ -32,9 +32,10 @@ def null_tokens_to_null(df: DataFrame, columns=None) -> DataFrame:
     return df.withColumns({c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in cols})
 
 
-def read_csv_stage(spark: SparkSession, path: str, schema: StructType, corrupt_column: str | None = None) -> DataFrame:
-    """Batch read of a CSV stage with a fixed schema (no inference)."""
-    reader = spark.read.options(**CSV_OPTIONS).schema(schema)
+def read_csv_stage(spark: SparkSession, path: str, schema: StructType, corrupt_column: str | None = None,
+                   **options: str) -> DataFrame:
+    """Batch read of a CSV stage with a fixed schema (no inference); ``options`` add to the stage's."""
+    reader = spark.read.options(**CSV_OPTIONS | options).schema(schema)
     if corrupt_column:
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = reader.csv(path)

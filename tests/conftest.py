@@ -83,7 +83,7 @@ def _sortable(x):
     if isinstance(x, float):
         return round(x, 4)
     if isinstance(x, tuple):
-        return tuple(_sortable(y) for y in x)
+        return tuple((y is None, "" if y is None else _sortable(y)) for y in x)
     return x
 
 

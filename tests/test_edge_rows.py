@@ -267,7 +267,7 @@ def test_csv_landing_stream(spark, tmp_path):
     assert landed[5].name == "tab\tname" and landed[5].email == "a@b.co"
     assert landed[1]._source_file == "s3://bucket/c/one.csv" and landed[1]._loaded_at == TS(2024, 1, 1, 6)
     reasons = sorted(r.reason for r in spark.read.parquet(dlq).collect())
-    assert reasons == ["customer_id not an integer", "name too long"]
+    assert reasons == ["bad customer_id", "name too long"]
     landing.land_customer_files(spark, str(stage), out, dlq, ck, layout="arrival")
     assert spark.read.parquet(out).count() == 3
     (stage / "20240102T060000000000~s3~bucket~c~two.csv").write_text("customer_id,name,email,created_at\n7,n,e,\n")
