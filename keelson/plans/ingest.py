@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from keelson.operators import changes, cleanse, marts
 from keelson.schemas import CUSTOMERS, CUSTOMERS_RAW, ORDERS, ORDERS_RAW
-from keelson.sources import TableSet, new_table_path, overwrite_table, write_json_lines, write_table
+from keelson.sources import TableSet, new_table_path, publish_table, read_published, write_json_lines, write_table
 from keelson.streaming.incremental import (
     append_new_rows,
     apply_changes_incrementally,
@@ -91,33 +91,31 @@ SELECT coalesce(max(_loaded_at), TIMESTAMP '1900-01-01 00:00:00') AS high_water_
 """
 
 
-def normalize_customer_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the normalized-customer table (valid e-mails only) and return it.
+def normalize_customer_emails(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replace the normalized-customer table (valid e-mails only) as a whole and return it.
 
-    Each rebuild writes a new folder under the shared folder (replacing the table's
-    contents without deleting earlier versions); the written row count is logged, kept
-    in a report table and attached to the returned DataFrame as ``rows_written``.
+    ``table`` is where readers find it; without one, a new table is made in the shared folder. The
+    row count is logged, kept in a report table and attached to the result as ``rows_written``.
     """
-    path = new_table_path(spark, "customers_normalized")
-    result = cleanse.normalize_emails(TableSet(spark, tables_dir).customers_raw)
-    n = overwrite_table(result, path)
-    write_run_report(spark, f"{path}_report", {"customers_normalized": n})
-    out = spark.read.parquet(path)
+    table = table or new_table_path(spark, "customers_normalized")
+    n = publish_table(cleanse.normalize_emails(TableSet(spark, tables_dir).customers_raw), table)
+    write_run_report(spark, f"{table}_report", {"customers_normalized": n})
+    out = read_published(spark, table)
     out.rows_written = n
     return out
 
 
-def split_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the valid-orders and rejected-orders tables; return all split rows with ``valid``.
+def split_order_amounts(spark: SparkSession, tables_dir: str, valid_table: str | None = None,
+                        rejected_table: str | None = None) -> DataFrame:
+    """Replace the valid-orders and rejected-orders tables; return all split rows with ``valid``.
 
-    Both tables come from one written, flagged scan into a new folder per rebuild; the
-    counts are logged, kept in a report table and attached as ``valid_rows`` and
-    ``rejected_rows``.
+    Both tables come from one written, flagged scan. The counts are logged, kept in a report table
+    and attached as ``valid_rows`` and ``rejected_rows``.
     """
     root = new_table_path(spark, "orders_split")
     flagged = write_table(cleanse.split_order_amounts(TableSet(spark, tables_dir).orders_raw), f"{root}/flagged")
-    valid_n = overwrite_table(flagged.filter("valid").drop("valid"), f"{root}/orders_normalized")
-    rejected_n = overwrite_table(flagged.filter("NOT valid").drop("valid"), f"{root}/orders_rejected")
+    valid_n = publish_table(flagged.filter("valid").drop("valid"), valid_table or f"{root}/orders_normalized")
+    rejected_n = publish_table(flagged.filter("NOT valid").drop("valid"), rejected_table or f"{root}/orders_rejected")
     write_run_report(spark, f"{root}/report", {"orders_normalized": valid_n, "orders_rejected": rejected_n})
     flagged.valid_rows, flagged.rejected_rows = valid_n, rejected_n
     return flagged

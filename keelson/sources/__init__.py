@@ -2,8 +2,8 @@
 
 from keelson.sources.published import last_publication, publish_table, read_published
 from keelson.sources.sinks import (
+    clustered,
     new_table_path,
-    overwrite_table,
     shared_dir,
     write_clustered,
     write_table,
@@ -13,9 +13,9 @@ from keelson.sources.tables import TableSet, read_table
 
 __all__ = [
     "TableSet",
+    "clustered",
     "last_publication",
     "new_table_path",
-    "overwrite_table",
     "publish_table",
     "read_csv_stage",
     "read_json_stage",

@@ -54,19 +54,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df`` and report the number of rows written.
-
-    The count comes from the written files' Parquet footers, so the input is not
-    scanned a second time.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
-
-
-def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists", partitions: int | None = None,
-                    tiebreak=()) -> DataFrame:
-    """Lay a table out by ``cols`` (range partitions, sorted within) so range scans skip files.
+def clustered(df: DataFrame, cols, partitions: int | None = None, tiebreak=()) -> DataFrame:
+    """``df`` laid out by ``cols`` (range partitions, sorted within) so range scans of its files skip most.
 
     Parquet min/max statistics per file and row group then prune reads on those columns.
     ``tiebreak`` columns join the range key so a large group of equal values (NULL dates
@@ -75,5 +64,11 @@ def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists",
     cols = [cols] if isinstance(cols, str) else list(cols)
     keys = [*cols, *([tiebreak] if isinstance(tiebreak, str) else list(tiebreak))]
     ordered = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ordered.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    return ordered.sortWithinPartitions(*keys)
+
+
+def write_clustered(df: DataFrame, path: str, cols, mode: str = "errorifexists", partitions: int | None = None,
+                    tiebreak=()) -> DataFrame:
+    """Write ``df`` as Parquet, laid out by ``cols``, and return the written table."""
+    clustered(df, cols, partitions, tiebreak).write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
