@@ -342,6 +342,43 @@ def acceptance_gate(spark: SparkSession, registry: DataFrame, criteria: dict | N
     )
 
 
+def promotion_readiness(registry: DataFrame, lineage: DataFrame, approvals: DataFrame, log: DataFrame, gate: DataFrame,
+                        as_of, days: int = 7) -> DataFrame:
+    """Each inactive version with its measures over the last ``days`` and what keeps it from production.
+
+    ``gate`` is the outcome of ``acceptance_gate``. High-risk models need two reviewers, others one.
+    Latency, drift and quality only block once there is traffic; a missing measure then blocks.
+    """
+    version = ["model_name", "model_version"]
+    until = ntz_lit(to_datetime(as_of))
+    traffic = log.filter((F.col("event_ts") >= F.timestamp_add("DAY", F.lit(-days), until)) & (F.col("event_ts") < until)).groupBy(*version).agg(
+        F.percentile(F.col("latency_ms").cast("double"), 0.95).alias("p95_latency_ms"), F.avg("drift_score").alias("avg_drift_score"),
+        F.avg("quality_signal").alias("avg_quality_signal"), F.lit(True).alias("_traffic"))
+    traced = lineage.select(*version).distinct().withColumn("_lineage", F.lit(True))
+    rejected = gate.filter("outcome <> 'pass'").select(*version).distinct().withColumn("_rejected", F.lit(True))
+    approved = approvals.filter("environment = 'prod' AND decision = 'APPROVE'").groupBy(*version).agg(F.count_distinct("reviewer").alias("_reviewers"))
+
+    joined = registry.filter(~F.coalesce(F.col("is_active"), F.lit(False)))
+    for side in (traffic, traced, rejected, approved):
+        joined = joined.join(side, version, "left")
+    seen = F.col("_traffic").isNotNull()
+
+    def unless(holds: Column) -> Column:
+        return ~F.coalesce(holds, F.lit(False))
+
+    blockers = F.array_compact(F.array(*[F.when(blocked, F.lit(name)) for name, blocked in {
+        "lineage": F.col("_lineage").isNull(),
+        "acceptance": F.col("_rejected").isNotNull(),
+        "approvals": F.coalesce("_reviewers", F.lit(0)) < F.when(F.col("risk_tier") == "high", 2).otherwise(1),
+        "traffic": ~seen,
+        "latency": seen & unless(F.col("p95_latency_ms") <= _limit_for_model(ROLLBACK_LIMITS, ROLLBACK_DEFAULT, 0)),
+        "drift": seen & unless(F.col("avg_drift_score") <= _limit_for_model(ROLLBACK_LIMITS, ROLLBACK_DEFAULT, 1)),
+        "quality": seen & unless(F.col("avg_quality_signal") >= ROLLBACK_QUALITY_FLOOR),
+    }.items()]))
+    return joined.select(*version, "p95_latency_ms", "avg_drift_score", "avg_quality_signal", blockers.alias("blockers")).withColumn(
+        "ready", F.size("blockers") == 0)
+
+
 def canary_split(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Route each request to 'candidate' when its stable MD5 bucket falls under the model's share."""
     risk = registry.groupBy("model_name").agg(F.max(F.col("risk_tier") == "high").alias("_high"))

@@ -149,6 +149,11 @@ def parse_agent_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evals.parse_agent_responses(TableSet(spark, tables_dir).raw_responses)
 
 
+def agent_tool_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the agent asked of its tools, call by call, to see how questions become requests."""
+    return evals.agent_tool_calls(TableSet(spark, tables_dir).raw_responses)
+
+
 def build_judge_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, _, gt = _eval_inputs(spark, tables_dir)
     return evals.build_judge_prompts(evals.answered_questions(raw, gt))
@@ -156,13 +161,13 @@ def build_judge_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_judge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, judge, _ = _eval_inputs(spark, tables_dir)
-    return evals.parse_judge_scores(raw, judge).withColumn("score", F.col("score").cast("double"))
+    return evals.parse_judge_scores(raw, judge)
 
 
 def weighted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, judge, _ = _eval_inputs(spark, tables_dir)
     scores = evals.weighted_scores(evals.parse_judge_scores(raw, judge))
-    return scores.select("run_id", "question_id", F.col("overall_exact").cast("double").alias("overall_score"))
+    return scores.select("run_id", "question_id", "overall_score")
 
 
 def tool_call_correct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +184,12 @@ def grade_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded(spark, tables_dir).drop("content", "tool_names")
 
 
+def eval_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions that a release of the agent broke, with the runs before and after, to trace bad releases."""
+    results = graded(spark, tables_dir).drop("content", "tool_names", "judge_scores", "question")
+    return evals.eval_regressions(write_table(results, new_table_path(spark, "graded_questions")))
+
+
 def eval_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.eval_trend(graded(spark, tables_dir))
 

@@ -315,3 +315,32 @@ def acceptance_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canary_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return models.canary_split(t.model_prediction_log, t.model_registry)
+
+
+PROMOTION_READINESS_SQL = f"""
+WITH traffic AS (
+  SELECT model_name, model_version, quantile_cont(CAST(latency_ms AS DOUBLE), 0.95) AS p95_latency_ms,
+         avg(drift_score) AS avg_drift_score, avg(quality_signal) AS avg_quality_signal, count(*) AS n
+  FROM model_prediction_log
+  WHERE event_ts >= TIMESTAMP '2024-12-25 00:00:00' AND event_ts < TIMESTAMP '2025-01-01 00:00:00' GROUP BY ALL),
+judged AS (
+  SELECT r.model_name, r.model_version, p95_latency_ms, avg_drift_score, avg_quality_signal, list_filter([
+    CASE WHEN NOT EXISTS (FROM model_lineage l WHERE l.model_name = r.model_name AND l.model_version = r.model_version) THEN 'lineage' END,
+    CASE WHEN EXISTS (FROM ({ACCEPTANCE_GATE_SQL}) g WHERE g.model_name = r.model_name AND g.model_version = r.model_version AND outcome <> 'pass') THEN 'acceptance' END,
+    CASE WHEN (SELECT count(DISTINCT reviewer) FROM model_approvals a WHERE a.model_name = r.model_name AND a.model_version = r.model_version
+               AND environment = 'prod' AND decision = 'APPROVE') < CASE risk_tier WHEN 'high' THEN 2 ELSE 1 END THEN 'approvals' END,
+    CASE WHEN n IS NULL THEN 'traffic' END,
+    CASE WHEN n > 0 AND NOT coalesce(p95_latency_ms <= CASE r.model_name WHEN 'fraud_risk' THEN 350 ELSE 1000 END, false) THEN 'latency' END,
+    CASE WHEN n > 0 AND NOT coalesce(avg_drift_score <= CASE r.model_name WHEN 'fraud_risk' THEN 0.10 ELSE 0.15 END, false) THEN 'drift' END,
+    CASE WHEN n > 0 AND NOT coalesce(avg_quality_signal >= 0.80, false) THEN 'quality' END], lambda x: x IS NOT NULL) AS blockers
+  FROM model_registry r LEFT JOIN traffic t ON t.model_name = r.model_name AND t.model_version = r.model_version
+  WHERE r.is_active IS DISTINCT FROM true)
+SELECT *, len(blockers) = 0 AS ready FROM judged
+"""
+
+
+def promotion_readiness(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Which inactive versions may go to production now, and what blocks each of the others."""
+    t = TableSet(spark, tables_dir)
+    gate = models.acceptance_gate(spark, t.model_registry)
+    return models.promotion_readiness(t.model_registry, t.model_lineage, t.model_approvals, t.model_prediction_log, gate, as_of)

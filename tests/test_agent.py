@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import evals
 from keelson.plans import agent as jobs
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     (jobs.agent_daily_usage, jobs.AGENT_DAILY_USAGE_SQL),
@@ -135,6 +136,8 @@ REPLIES = [
     (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]} trailing', "", []),
     (200, "data: {'choices':[{'delta':{'content':[{'type':'text','text':'x'}]}}]}", "", []),
     (200, 'data: {"choices":[]},{"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]}', "", []),
+    (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]}] junk', "", []),
+    (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"x"}]}}]}} junk', "", []),
     (200, None, "", []),
 ]
 
@@ -149,10 +152,62 @@ def test_replies_are_read_as_they_mean(spark):
 
 def test_judge_replies_must_be_one_json_object(spark):
     # Made-up judge replies.
-    outputs = ['{"score": 0.5, "reason": "ok"}', '{"score": 1} extra', '{"score": 1},{"score": 1}', '["score"]', None]
+    outputs = ['{"score": 0.5, "reason": "ok"}', '{"score": 1} extra', '{"score": 1},{"score": 1}', '["score"]', None, '{"score": 1}] x', '{"score": 1}} x']
     frame = spark.createDataFrame([(i, o) for i, o in enumerate(outputs)], "i int, output string")
     rows = frame.select("i", *[c.alias(n) for n, c in evals.judge_score_columns(F.col("output")).items()]).orderBy("i").collect()
-    assert [(float(r.score), r.reason) for r in rows] == [(0.5, "ok")] + [(0.0, "parse error")] * 4
+    assert [(float(r.score), r.reason) for r in rows] == [(0.5, "ok")] + [(0.0, "parse error")] * 6
+
+
+def test_scores_stay_as_given_and_limits_are_exact(spark):
+    # Made-up judge replies of three questions: a huge score, a long fraction, and exactly the limit.
+    given = {"huge": [1e30, 0.0, 0.0], "long": [0.123456789012, 0.0, 0.0], "limit": [0.6, 0.6, 0.6]}
+    raw = spark.createDataFrame([("run", q, None, 200, "") for q in given], "run_id string, question_id string, requested_at timestamp_ntz, status_code int, body string")
+    judge = spark.createDataFrame([("run", q, c, json.dumps({"score": s})) for q, scores in given.items() for c, s in zip(WEIGHTS, scores)],
+                                  "run_id string, question_id string, criterion string, output string")
+    parsed = evals.parse_judge_scores(raw, judge).collect()
+    assert {r.question_id: r.score for r in parsed if r.criterion == "correctness"} == {q: s[0] for q, s in given.items()}
+    questions = spark.createDataFrame([(q, None, "?", None, None) for q in given], "id string, category string, question string, expected_tool string, expected_behavior string")
+    graded = {r.question_id: (r.overall_score, r.passed) for r in evals.grade_questions(raw, judge, questions).collect()}
+    assert graded == {"huge": (5e29, True), "long": (0.061728394506, False), "limit": (0.6, True)}
+
+
+def test_tool_calls_with_their_inputs(spark):
+    # Made-up replies: inputs of every shape, one inside tool_use, empty ones, and an older reply.
+    def reply(*parts):
+        return "data: " + json.dumps({"choices": [{"delta": {"content": parts}}]})
+
+    body = reply({"type": "tool_use", "name": "a", "input": {"z": [1, {"y": "é \n", "b": None}], "limit": 5}}, {"type": "text", "text": "t"},
+                 {"type": "tool_call", "tool_use": {"name": "b", "input": {"q": "x y"}}, "input": {}}) + "\n" + reply({"type": "tool_use", "name": "c", "input": "text"}, {"type": "tool_use"})
+    rows = [("r", "q", at, status, text) for at, status, text in ((2, 200, body), (2, 200, body), (1, 200, reply({"type": "tool_use", "name": "old"})))] + [("r", "error", 1, 500, body)]
+    raw = spark.createDataFrame(rows, "run_id string, question_id string, requested_at int, status_code int, body string")
+    found = evals.agent_tool_calls(raw).orderBy("call_no").collect()
+    assert [tuple(r)[2:] for r in found] == [(1, "a", '{"limit":5,"z":[1,{"b":null,"y":"é \\n"}]}'), (2, "b", '{"q":"x y"}'), (3, "c", '"text"'), (4, "", "{}")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tool_calls_and_regressions_of_recorded_runs(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    calls = jobs.agent_tool_calls(spark, tables).collect()
+    chosen = evals.with_parsed_replies(evals.latest_response_per_question(spark.read.parquet(f"{tables}/raw_responses.parquet"))).collect()
+    by_reply = {}
+    for r in sorted(calls, key=lambda r: r.call_no):
+        by_reply.setdefault((r.run_id, r.question_id), []).append(r.tool_name)
+        assert json.dumps(json.loads(r.tool_input), sort_keys=True, separators=(",", ":"), ensure_ascii=False) == r.tool_input
+    assert by_reply == {(r.run_id, r.question_id): r.tool_names for r in chosen if r.tool_names}
+
+    by_question, working = {}, set()
+    rows = jobs.grade_questions(spark, tables).collect()
+    working = {r.run_id for r in rows if r.agent_error is None}
+    for r in sorted(rows, key=lambda r: (r.eval_timestamp is not None, r.eval_timestamp or 0, r.run_id)):
+        if r.run_id in working:
+            by_question.setdefault(r.question_id, []).append(r)
+    expected = {}
+    for question, history in by_question.items():
+        for i, (before, now) in enumerate(zip(history, history[1:]), 1):
+            if before.passed and not now.passed:
+                mended = next((r.run_id for r in history[i + 1:] if r.passed), None)
+                expected[question, now.run_id] = (now.category, now.overall_score, now.agent_error, before.run_id, before.overall_score, mended)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in jobs.eval_regressions(spark, tables).collect()} == expected and expected
 
 
 def test_tool_use_and_declining(spark):

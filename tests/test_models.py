@@ -20,6 +20,7 @@ CASES = [
     (jobs.model_lineage_report, jobs.MODEL_LINEAGE_REPORT_SQL),
     (jobs.acceptance_gate, jobs.ACCEPTANCE_GATE_SQL),
     (jobs.canary_split, jobs.CANARY_SPLIT_SQL),
+    (jobs.promotion_readiness, jobs.PROMOTION_READINESS_SQL),
 ]
 
 
