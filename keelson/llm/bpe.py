@@ -11,9 +11,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +154,9 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(position of the first text, where the ids of each text begin and their end, ids) for groups of texts."""
         for at, data, offsets in byte_groups(texts):
-            start = np.union1d(offsets[:-1][offsets[:-1] < len(data)], word_cuts(data))
+            begins = np.zeros(len(data) + 1, dtype=bool)
+            begins[offsets], begins[word_cuts(data)], begins[-1] = True, True, False
+            start = np.flatnonzero(begins)
             end = np.append(start[1:], len(data))[: len(start)]
             hashes, sample, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
             if len(self.places) > REMEMBERED_WORDS:
@@ -164,15 +167,21 @@ class WordEncoder:
             raw = data.tobytes()
             self.learn([hashes[i] for i in new], [raw[a:b].decode("utf-8") for a, b in spans])
             word = np.fromiter(map(self.places.__getitem__, hashes), dtype=np.int64, count=len(hashes))[which]
-            begins, counts = self.begins[word], self.lengths[word]
+            places, counts = self.begins[word], self.lengths[word]
             ends = np.concatenate([[0], np.cumsum(counts)])
-            yield at, ends[np.searchsorted(start, offsets)], self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], counts)]
+            yield at, ends[np.searchsorted(start, offsets)], self.ids[np.arange(ends[-1]) + np.repeat(places - ends[:-1], counts)]
 
 
-@lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of a definition; a worker process keeps it from task to task."""
-    return WordEncoder(definition)
+    """The encoder of a definition; a worker process keeps the last one from task to task.
+
+    Functions shipped by value get new globals with each task, so the encoder is kept in a module
+    of its own that exists in the worker only.
+    """
+    kept = vars(sys.modules.setdefault("keelson_worker_state", ModuleType("keelson_worker_state")))
+    if kept.get("definition") != definition:
+        kept.update(definition=definition, encoder=WordEncoder(definition))
+    return kept["encoder"]
 
 
 def id_lists(rows: list) -> pa.ListArray:

@@ -44,7 +44,7 @@ def export_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """Write all documents as token files for training loaders, and list them as read from the files."""
     definition = load_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     folder = new_table_path(spark, "token_files")
-    write_token_files(read_table(spark, tables_dir, "documents"), definition, folder, end_id=0, vocabulary_size=50_257)
+    write_token_files(read_table(spark, tables_dir, "documents"), definition, folder, end_id=0)
     return read_token_files(read_manifest(spark, folder))
 
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.bpe import word_encoder
+from keelson.llm.bpe import token_bytes, word_encoder
 
 NO_ID = -(1 << 63)
 """Stands for a NULL document id in ``.docs`` files."""
@@ -36,8 +36,7 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int = 0,
-                      vocabulary_size: int = 1 << 16) -> DataFrame:
+def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int = 0) -> DataFrame:
     """Encode ``text`` of every document in ascending ``doc_id`` order and write a dataset to ``folder``.
 
     ``end_id`` follows each document's ids; a NULL or empty text has only that. Equal ids are
@@ -45,7 +44,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     runs again writes files of its own, and only files of successful tasks are in the manifest.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    width = 2 if vocabulary_size <= 1 << 16 else 4
+    width = 2 if max(len(token_bytes(definition)), end_id + 1) <= 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, stem = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}"
@@ -110,4 +109,4 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     "ids_crc32": pa.array(sums, pa.int64()),
                 })
 
-    return manifest.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

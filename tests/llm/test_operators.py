@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from keelson.llm import queries
 from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
@@ -40,12 +41,16 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, tables_dir):
         assert bytes(r.decoded).decode() == (r.same or "")
 
 
-def test_token_files_hold_every_document_in_order(spark, tables_dir):
-    at = 0
-    for r in queries.export_token_files(spark, tables_dir).orderBy("doc_id").collect():
-        assert r.start == at and r.n_tokens >= 1
+def test_token_files_hold_the_ids_of_every_document_in_order(spark, tables_dir):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").collect()}
+    at, found = 0, queries.export_token_files(spark, tables_dir).orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == sorted(texts)
+    for r in found:
+        ids = [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+        assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
         at += r.n_tokens
-    assert zlib.crc32(np.array([0], dtype="<u4").tobytes()) > 0
 
 
 def greedy(word, first, later):
