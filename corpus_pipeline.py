@@ -8,8 +8,9 @@ the last return documents with the columns they came with.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.bpe import encode_texts, load_tokenizer
@@ -23,15 +24,28 @@ from keelson.sources import new_table_path, read_table, write_table
 MIN_LANGUAGE_SCORE = 0.2
 
 
+def passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents whose judgement meets ``condition``, with the columns they came with.
+
+    ``judge`` adds columns to a table of ids and texts. All other columns pass it packed into one,
+    so that none is mistaken for a judgement.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("_others")) if others else docs
+    return judge(packed).filter(condition).select(*[F.col(f"_others.{c}") if c in others else c for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble none of the languages in the corpus."""
-    found = identify_language(docs, language_profiles(docs))
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    profiles = language_profiles(docs)
+    return passing(docs, lambda texts: identify_language(texts, profiles),
+                   (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that fail the quality rules."""
-    return judge_documents(docs, fit_ratios(docs, trusted_documents(spark, tables_dir))).filter("kept").select(*docs.columns)
+    ratios = fit_ratios(docs, trusted_documents(spark, tables_dir))
+    return passing(docs, lambda texts: judge_documents(texts, ratios), F.col("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +61,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the remaining documents, in place of their texts."""
+    """Token ids of the remaining documents and their number, in place of their texts and of columns so named."""
     definition = load_tokenizer(tokenizer_file("byte_bpe_multi_50k.tiktoken", os.environ.get("TOKENIZER_DIR")))
-    return encode_texts(docs, definition).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_texts(docs.drop("token_ids", "n_tokens"), definition).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
