@@ -27,7 +27,7 @@ from keelson.llm.count_automata import COLUMNS, add_equal, as_columns, build, co
 from keelson.llm.word_windows import Words, byte_groups, mix
 from keelson.sources import new_table_path, write_table
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 """A task counts about this many words before it passes its counts on."""
 
 BIT_SLICES, SLICE_BYTES = 64, 1 << 18
@@ -45,7 +45,7 @@ def language_id(lang: str) -> int:
 
 def word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
     """(words, language of each word, piece of each word) for groups of texts."""
-    for batch in batches:
+    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
         coded = batch["lang"].dictionary_encode()
         lang = np.array([language_id(x) for x in coded.dictionary.to_pylist()], dtype=np.uint64)[coded.indices.to_numpy()]
         for at, data, offsets in byte_groups(batch["text"]):
@@ -126,6 +126,7 @@ def count_shards(batches: Iterator[pa.RecordBatch], orders: tuple, ranges: int,
         if n_words >= SHARD_WORDS:
             yield from shard(parts)
             parts, n_words = [], 0
+            pa.default_memory_pool().release_unused()
     if parts:
         yield from shard(parts)
 
