@@ -37,6 +37,7 @@ DEALT_PARTS = 32
 single dealing may leave linked sets without a common part that holds anything."""
 
 SKETCH_BYTES = 512
+COUNTED_FROM = 1024
 BLOOM_WORDS = 1 << 18
 
 
@@ -51,8 +52,11 @@ def part_level(n: int, threshold: float) -> int:
     return max(2, int((1 - threshold) / (1 + threshold) * 2 * n + 1e-9).bit_length())
 
 
-def post(hashes: np.ndarray, boundary: int, threshold: float) -> np.ndarray:
-    """The keys of all lists that a set of (sorted, distinct) n-gram hashes belongs to."""
+def post(hashes: np.ndarray, boundary: int, threshold: float, most: int | None = POSTED_PARTS) -> np.ndarray:
+    """The keys of all lists that a set of (sorted, distinct) n-gram hashes belongs to.
+
+    A large set posts ``most`` parts a level, or all of them for None.
+    """
     n, keys = len(hashes), []
     if n <= boundary + 1:
         total = hashes.sum(dtype=np.uint64)
@@ -67,7 +71,8 @@ def post(hashes: np.ndarray, boundary: int, threshold: float) -> np.ndarray:
                 sums = np.zeros(DEALT_PARTS, dtype=np.uint64)
                 np.add.at(sums, part.ravel().astype(np.int64), np.tile(mix(hashes), len(dealing)))
             else:
-                cuts = np.searchsorted(hashes >> shift, np.arange(POSTED_PARTS + 1, dtype=np.uint64))
+                parts = min(1 << level, most or 1 << level)
+                cuts = np.searchsorted(hashes >> shift, np.arange(parts + 1, dtype=np.uint64))
                 total = np.zeros(cuts[-1] + 1, dtype=np.uint64)
                 np.cumsum(mix(hashes[: cuts[-1]]), out=total[1:])
                 sums = total[cuts[1:]] - total[cuts[:-1]]
@@ -77,27 +82,29 @@ def post(hashes: np.ndarray, boundary: int, threshold: float) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """One byte for each of ``SKETCH_BYTES`` small parts of the hash range: what the set holds there."""
-    level = max(9, int(np.log2(max(1, len(hashes)))))
+    """One byte for each of ``SKETCH_BYTES`` parts of the hash range: what a set holds there or, for
+    sets of ``COUNTED_FROM`` n-grams or more, how many. One n-gram more or less changes one byte,
+    and a count by 1 at most."""
     spread = mix(hashes ^ np.uint64(0x5EED))
-    part = spread >> np.uint64(64 - level)
-    own = part < SKETCH_BYTES
+    part = (spread >> np.uint64(55)).astype(np.int64)
+    if len(hashes) >= COUNTED_FROM:
+        return np.minimum(np.bincount(part, minlength=SKETCH_BYTES), 255).astype(np.uint8).tobytes()
     out = np.zeros(SKETCH_BYTES, dtype=np.uint64)
-    np.add.at(out, part[own].astype(np.int64), spread[own] | np.uint64(1))
+    np.add.at(out, part, spread | np.uint64(1))
     return (mix(out) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def furthest(sizes: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
-    """The most sketch bytes in which two linked sets of these sizes may differ: the expected
-    number and five standard deviations. For small sets it is the number of n-grams that may
-    differ, with a little added so that rounding never takes it below a whole number."""
-    def parts(n: np.ndarray) -> np.ndarray:
-        return 2.0 ** np.maximum(9, np.floor(np.log2(np.maximum(n, 1))))
+def least_apart(sizes: np.ndarray, others: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least number of n-grams in which sets of these sizes and sketches can differ.
 
-    apart = (1 - threshold) / (1 + threshold) * (sizes + other) + 1e-6
-    share = 1 - np.exp(-apart / np.minimum(parts(sizes), parts(other)))
-    most = SKETCH_BYTES * share + 5 * np.sqrt(SKETCH_BYTES * share * (1 - share)) + 1
-    return np.where(parts(sizes) == parts(other), np.minimum(most, np.where(parts(sizes) == 512, apart, most)), SKETCH_BYTES)
+    A sketch of counts and one of contents can't be compared; then only the sizes tell.
+    """
+    out = np.abs(sizes - others)
+    counts = np.minimum(sizes, others) >= COUNTED_FROM
+    contents = np.maximum(sizes, others) < COUNTED_FROM
+    out[contents] = (one[contents] != other[contents]).sum(axis=1)
+    out[counts] = np.abs(one[counts].astype(np.int16) - other[counts]).sum(axis=1)
+    return out
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,13 +117,19 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield at + i, value[a:b]
 
 
-def link_documents(docs: DataFrame, size: int = 5, threshold_percent: int = 80) -> DataFrame:
+def link_documents(docs: DataFrame, size: int = 5, threshold_percent: int = 80,
+                   posted_parts: int | None = POSTED_PARTS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``copies_of`` for every document.
 
     Two documents are linked if their sets of ``size``-word n-grams have a Jaccard similarity
     of at least ``threshold_percent`` / 100. ``component_id`` is the smallest id that links can
     reach, and ``copies_of`` the smallest id with the same set. A text with fewer words is one
     n-gram; a text without words, or NULL, has none and is linked with nothing.
+
+    ``posted_parts`` bounds the lists that a large set joins, at a chance of about 1e-10 that a link
+    is missed. With None, it joins those of all its parts. These outnumber the n-grams in which linked
+    sets may differ, so that some always agree, and a link is only missed if all of these are empty.
+    This takes several times the rows.
     """
     spark, threshold = docs.sparkSession, threshold_percent / 100
     boundary = subset_boundary(threshold)
@@ -129,7 +142,7 @@ def link_documents(docs: DataFrame, size: int = 5, threshold_percent: int = 80)
             rows = []
             for at, hashes in ngram_sets(batch["text"], size):
                 sums = [int(mix(hashes ^ np.uint64(x)).sum(dtype=np.uint64).astype(np.int64)) for x in (1, 2)]
-                rows.append((len(hashes), *sums, post(hashes, boundary, threshold).view(np.int64) if len(hashes) else []))
+                rows.append((len(hashes), *sums, post(hashes, boundary, threshold, posted_parts).view(np.int64) if len(hashes) else []))
             if rows:
                 n, one, two, keys = zip(*rows)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
@@ -223,15 +236,16 @@ def near_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, threshold:
         yield as_rows(found)
 
     def pairs_with(members: list, new: list) -> Iterator[tuple[int, int]]:
-        best = [(SKETCH_BYTES + 1, None)] * len(new[0])
+        best = [(math.inf, None)] * len(new[0])
         for old in members:
             small = np.minimum(old[2][:, None], new[2]), np.maximum(old[2][:, None], new[2])
             fits = (old[1][:, None] != new[1]) & (small[0] >= threshold * small[1] - 1e-6) & (old[0][:, None] < new[0])
             rows, cols = np.nonzero(fits)
             if not len(rows):
                 continue
-            apart = (old[3][rows] != new[3][cols]).sum(axis=1)
-            near = apart <= furthest(old[2][rows], new[2][cols], threshold)
+            sizes, others = old[2][rows], new[2][cols]
+            apart = least_apart(sizes, others, old[3][rows], new[3][cols])
+            near = apart <= (1 - threshold) / (1 + threshold) * (sizes + others) + 1e-6
             for row, col, distance in zip(rows[near].tolist(), cols[near].tolist(), apart[near].tolist()):
                 if not nearest_only:
                     yield int(old[0][row]), int(new[0][col])

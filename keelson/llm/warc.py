@@ -5,6 +5,7 @@ depends on the version. A header line declares how many bytes follow. Each recor
 WARC record with a synthesised identifier, timestamp, type and digest. Where several
 documents have the same payload, the one with the smallest id keeps it as a ``response``;
 the others become ``revisit`` records that refer to it and hold only their HTTP headers.
+Records without HTTP headers, such as name lookups, become ``resource`` records.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ ID_SPACE = 0x6B65656C736F8000 << 64 | 1 << 63
 """Record identifiers are UUIDs of this fixed part and the document's id in the last 62 bits."""
 
 
+PAYLOAD_LENGTH = "X-Payload-Length"
+"""An extension field of revisits: the size of the payload that they leave out."""
+
+
 class Record(NamedTuple):
     """One archived response: header fields by name, HTTP header block and payload."""
 
@@ -49,12 +54,17 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (head + found, payload) if found and head.startswith(b"HTTP/") else (b"", block)
 
 
+def unpacked(stream: BinaryIO) -> BinaryIO:
+    """The stream, decompressed if it holds gzip members."""
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream)) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+
+
 def read_arc(stream: BinaryIO) -> Iterator[Record]:
     """The document records of an ARC file, by the declared lengths; the version record is left out.
 
     A URL may hold spaces in old files, so all fields but the first are cut from the right.
     """
-    names = None
+    names, stream = None, unpacked(stream)
     while line := stream.readline():
         if not line.strip():
             continue
@@ -84,30 +94,40 @@ def urn_document(urn: str) -> int:
     return uuid.UUID(urn.strip("<>").removeprefix("urn:uuid:")).int & (1 << 62) - 1
 
 
-def warc_record(record: Record, document: int, refers_to: int | None) -> bytes:
+def numbered(records: Iterator[Record], archive: str, id_header: str) -> Iterator[tuple[int, Record]]:
+    """The records with their documents' ids: the number in the HTTP header ``id_header``, or else one
+    made from the archive's file name and the record's place in it."""
+    for place, record in enumerate(records):
+        given = record.http_value(id_header) or ""
+        name = f"{archive.rpartition('/')[2]} {place}".encode()
+        yield int(given) if given.isdecimal() else int.from_bytes(hashlib.sha1(name).digest()[:8]) >> 2, record
+
+
+def warc_record(record: Record, document: int, digest: str, refers_to: int | None) -> bytes:
     """A WARC 1.1 record for an ARC record, compressed as a gzip member of its own."""
     when = record.fields.get("Archive-date", "").ljust(14, "0")
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
+        "WARC-Type": "resource" if not record.http else "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{record_urn(document)}>",
         "WARC-Date": f"{when[:4]}-{when[4:6]}-{when[6:8]}T{when[8:10]}:{when[10:12]}:{when[12:14]}Z",
         "WARC-Target-URI": record.fields.get("URL", ""),
         "WARC-IP-Address": record.fields.get("IP-address", "0.0.0.0"),
-        "WARC-Payload-Digest": f"sha1:{payload_digest(record.payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if refers_to is not None:
         fields["WARC-Refers-To"] = f"<{record_urn(refers_to)}>"
+        fields[PAYLOAD_LENGTH] = str(len(record.payload))
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     block = record.http + (record.payload if refers_to is None else b"")
-    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
+    kind = "application/http; msgtype=response" if record.http else record.fields.get("Content-type", "application/octet-stream")
+    fields |= {"Content-Type": kind, "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return gzip.compress(head.encode("utf-8") + block + b"\r\n\r\n", 1, mtime=0)
 
 
 def read_warc(stream: BinaryIO) -> Iterator[Record]:
     """The records of a WARC file, compressed by record or not."""
-    if stream.peek(2)[:2] == b"\x1f\x8b":
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    stream = unpacked(stream)
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
@@ -126,43 +146,49 @@ def open_archive(path: str) -> BinaryIO:
 def convert_archives(archives: DataFrame, folder: str, id_header: str = "X-Document-Id") -> DataFrame:
     """Convert ARC files to WARC files in ``folder``; returns ``archive``, the path of each written file.
 
-    ``archives`` has one row per ARC file with its path in ``archive``. The HTTP header
-    ``id_header`` of every record holds the document's id, a whole number from 0. The archives
-    are read twice: once for ids and digests, and once to be converted, each by one task that
-    holds one record at a time. A task that runs again writes a file of its own.
+    ``archives`` has one row per ARC file, compressed or not, with its path in ``archive``. If
+    records have an HTTP header ``id_header``, it holds the document's id, a whole number from 0;
+    the others get an id made from file name and place. If the smallest id of a payload occurs
+    more than once, each of its records is a response. The archives are read twice: once for ids
+    and digests, and once to be converted, each by a task of its own that holds one record at a
+    time. A task that runs again writes a file of its own.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (a for b in batches for a in b["archive"].to_pylist()):
             with open_archive(archive) as stream:
-                rows = [(int(r.http_value(id_header)), payload_digest(r.payload)) for r in read_arc(stream)]
+                rows = [(document, payload_digest(r.payload)) for document, r in numbered(read_arc(stream), archive, id_header) if r.http]
             if rows:
                 yield pa.RecordBatch.from_pydict({"archive": [archive] * len(rows), "document": [r[0] for r in rows], "digest": [r[1] for r in rows]})
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                archive, repeats = batch["archive"][row].as_py(), dict(batch["repeats"][row].as_py() or [])
+                archive, originals = batch["archive"][row].as_py(), dict(batch["originals"][row].as_py() or [])
                 path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                 store, at = open_folder(path)
                 store.create_dir(at.rpartition("/")[0], recursive=True)
                 with open_archive(archive) as stream, store.open_output_stream(at, compression=None) as out:
-                    for record in read_arc(stream):
-                        document = int(record.http_value(id_header))
-                        out.write(warc_record(record, document, repeats.get(document)))
+                    for document, record in numbered(read_arc(stream), archive, id_header):
+                        digest = payload_digest(record.payload)
+                        original = originals.get(digest, document) if record.http else document
+                        out.write(warc_record(record, document, digest, None if original == document else original))
                 yield pa.RecordBatch.from_pydict({"archive": [path]})
 
     found = archives.select("archive").mapInArrow(index, "archive string, document long, digest string")
-    originals = found.groupBy("digest").agg(F.min("document").alias("original"), F.count("*").alias("n")).filter("n > 1")
-    repeats = found.join(originals, "digest").filter("document <> original")
-    listed = repeats.groupBy("archive").agg(F.map_from_entries(F.collect_list(F.struct("document", "original"))).alias("repeats"))
-    return archives.select("archive").join(listed, "archive", "left").repartition("archive").mapInArrow(convert, "archive string")
+    # One row for each archive and payload, however many documents share the payload.
+    held = found.groupBy("archive", "digest").agg(F.min("document").alias("low"), F.max("document").alias("high"))
+    first = held.groupBy("digest").agg(F.min("low").alias("original"))
+    repeated = held.join(first, "digest").filter("high > original")
+    listed = repeated.groupBy("archive").agg(F.map_from_entries(F.collect_list(F.struct("digest", "original"))).alias("originals"))
+    one_each = archives.select("archive").join(listed, "archive", "left").repartition(max(1, archives.count()))
+    return one_each.mapInArrow(convert, "archive string")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record of the WARC files listed in ``archive``.
 
     ``document``, ``url``, ``payload_bytes`` and ``payload_digest`` (both of the full payload),
-    ``record_type``, and ``refers_to``: the document that a revisit refers to.
+    ``record_type`` (response, revisit or resource), and ``refers_to``: the document that a revisit refers to.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (a for b in batches for a in b["archive"].to_pylist()):
@@ -173,7 +199,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     rows.append({
                         "document": urn_document(r.fields["WARC-Record-ID"]),
                         "url": r.fields["WARC-Target-URI"],
-                        "payload_bytes": int(r.http_value("Content-Length")) if refers_to else len(r.payload),
+                        "payload_bytes": int(r.fields[PAYLOAD_LENGTH]) if refers_to else len(r.payload),
                         "payload_digest": r.fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                         "record_type": r.fields["WARC-Type"],
                         "refers_to": urn_document(refers_to) if refers_to else None,

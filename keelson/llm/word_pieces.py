@@ -3,7 +3,8 @@
 The vocabulary becomes a trie with failure links. When a word leaves the trie, the link of
 the last node says where matching goes on, and a count stored with the node says how many
 pieces are complete by then. So each byte of a word is read once and no piece is ever built.
-All words of a group of texts walk through the trie together, one byte at a time.
+All words of a group of texts walk through the trie together, one byte at a time; once few
+are left, each of these long words goes on alone.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from keelson.llm.word_windows import Words, text_groups
 
 UNKNOWN = -1
 
+FEW_WORDS = 32
+"""So many words or fewer are faster walked one after another than together."""
+
 
 class PieceCounter:
     """Counts the pieces of words.
@@ -78,8 +82,10 @@ class PieceCounter:
         order = np.argsort(-length, kind="stable")
         start, length = words.start[order], length[order]
         state, total = np.zeros(len(order), dtype=np.int32), np.zeros(len(order), dtype=np.int64)
-        for k in range(int(length[0]) if len(length) else 0):
-            active = int(np.searchsorted(-length, -k, side="left"))
+        together = int(length[FEW_WORDS]) if len(length) > FEW_WORDS else 0
+        shorter = -length
+        for k in range(together):
+            active = int(np.searchsorted(shorter, -k, side="left"))
             byte, now = words.data[start[:active] + k], state[:active]
             to = self.next[self.row[now], byte]
             stuck = np.flatnonzero((to == UNKNOWN) & (now != UNKNOWN))
@@ -91,11 +97,27 @@ class PieceCounter:
                 to[stuck] = self.next[self.row[now[stuck]], byte[stuck]]
                 stuck = stuck[to[stuck] == UNKNOWN]
             state[:active] = np.where(now == UNKNOWN, UNKNOWN, to)
+        for i in range(int(np.searchsorted(shorter, -together, side="left"))):
+            state[i], popped = self.walk(words.data[start[i] + together: start[i] + length[i]].tobytes(), int(state[i]))
+            total[i] += popped
         lost = (state == UNKNOWN) | (self.rest[state] == UNKNOWN)
         out = np.empty(len(order), dtype=np.int64)
         out[order] = np.where(lost, 1, total + self.rest[state])
         return out
 
+    def walk(self, data: bytes, node: int) -> tuple[int, int]:
+        """The node to which the bytes lead from ``node``, and the number of pieces completed on the way."""
+        following, row, link, pops = map(memoryview, (self.next, self.row, self.link, self.pops))
+        popped = 0
+        for byte in data:
+            while node != UNKNOWN and (to := following[row[node], byte]) == UNKNOWN:
+                popped += pops[node]
+                node = link[node]
+            if node == UNKNOWN:
+                break
+            node = to
+        return node, popped
+
 
 def byte_level_counter(definition: str) -> PieceCounter:
     """Pieces of a byte-level vocabulary: those with a leading space begin words, the others go on."""

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -55,8 +56,9 @@ def test_token_files_hold_the_ids_of_every_document_in_order(spark, tables_dir):
 
 def greedy(word, first, later):
     pieces, at = 0, 0
+    longest = max(map(len, [*first, *later]))
     while at < len(word):
-        length = next((n for n in range(len(word) - at, 0, -1) if word[at:at + n] in (later if at else first)), 0)
+        length = next((n for n in range(min(longest, len(word) - at), 0, -1) if word[at:at + n] in (later if at else first)), 0)
         if not length:
             return 1
         pieces, at = pieces + 1, at + length
@@ -73,6 +75,17 @@ def test_piece_counts_equal_greedy_longest_match():
         assert found.tolist() == [greedy(t, first, later) for t in texts]
 
 
+def test_piece_counts_of_very_long_words():
+    first, later = [b"ab", b"abc", b"c"], [b"a", b"bca", b"b", b"cab", b"c"]
+    random.seed(3)
+    texts = [bytes(random.choices(b"abc", k=random.choice((3, 700)))) for _ in range(80)] + [b"c" * 1_000_000]
+    data = np.frombuffer(b" ".join(texts), dtype=np.uint8)
+    started = time.monotonic()
+    found = PieceCounter(first, later).count(Words(data, np.array([0, len(data)]), lower=False))
+    assert time.monotonic() - started < 10
+    assert found.tolist() == [*(greedy(t, first, later) for t in texts[:-1]), 1_000_000]
+
+
 def test_piece_counts_of_missing_text(spark):
     found = count_tokens(documents(spark, [None, "", "ab ab"]), PieceCounter([b"a"], [b"b"])).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_tokens) for r in found] == [(0, 0), (0, 0), (2, 4)]
