@@ -77,6 +77,11 @@ def model_health_daily(log: DataFrame, exact_p95: bool = False) -> DataFrame:
     )
 
 
+def latest_days(log: DataFrame) -> DataFrame:
+    """The last day with requests of each model version."""
+    return log.groupBy("model_name", "model_version").agg(F.max(F.col("event_ts").cast("date")).alias("event_day"))
+
+
 def recent_model_health(health: DataFrame, as_of, days: int = 7) -> DataFrame:
     """The last ``days`` + 1 calendar days of health, rounded for display, newest first."""
     today = date_lit(as_of)
@@ -156,29 +161,22 @@ def retraining_due(log: DataFrame, registry: DataFrame, as_of, environment: str
     that week and the week before, and at least the minimum days since the latest registration."""
     drift_limit, quality_floor, min_days = RETRAINING_POLICY[environment]
     as_of_ts = ntz_lit(to_datetime(as_of))
-    weekly = log.withColumn("week", week_start(F.col("event_ts").cast("date"))).filter(
-        F.col("week").cast("timestamp_ntz") < as_of_ts
-    ).groupBy("model_name", "week").agg(
+    weekly = log.groupBy("model_name", week_start(F.col("event_ts").cast("date")).alias("week")).agg(
         F.avg("drift_score").alias("drift"), F.avg("quality_signal").alias("quality"),
     )
-    last = weekly.groupBy("model_name").agg(F.max("week").alias("last_week"))
-    this_week = weekly.join(last, "model_name").filter(F.col("week") == F.col("last_week")).select(
-        "model_name", "last_week", "drift", "quality")
-    prev = weekly.select(F.col("model_name").alias("_pm"), F.col("week").alias("_prev_week"),
-                         F.col("quality").alias("_prev_quality"))
-    joined = this_week.join(
-        prev, (F.col("model_name") == F.col("_pm")) & (F.col("_prev_week") == F.date_sub(F.col("last_week"), 7)), "left"
-    ).select("model_name", "last_week", "drift", "quality", "_prev_quality")
+    by_week = Window.partitionBy("model_name").orderBy("week")
+    before = F.when(F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("quality").over(by_week))
+    past = F.when(F.col("week").cast("timestamp_ntz") < as_of_ts, F.struct("week", "drift", "quality", "before"))
+    last = weekly.withColumn("before", before).groupBy("model_name").agg(F.max(past).alias("last"))
     registered = registry.groupBy("model_name").agg(F.max("registered_at").alias("_registered_at"))
-    out = joined.join(registered, "model_name", "left").select(
+    known = F.col("last").isNotNull()
+    out = last.join(registered, "model_name", "left").select(
         "model_name",
-        "last_week",
-        F.coalesce(F.col("drift") > drift_limit, F.lit(False)).alias("drift_due"),
-        F.coalesce((F.col("quality") < quality_floor) & (F.col("_prev_quality") < quality_floor), F.lit(False)).alias("quality_due"),
-        F.timestamp_diff("DAY", F.col("_registered_at"), as_of_ts).cast("int").alias("days_since_registration"),
+        F.col("last.week").alias("last_week"),
+        F.when(known, F.coalesce(F.col("last.drift") > drift_limit, F.lit(False))).alias("drift_due"),
+        F.when(known, F.coalesce((F.col("last.quality") < quality_floor) & (F.col("last.before") < quality_floor), F.lit(False))).alias("quality_due"),
+        F.when(known, F.timestamp_diff("DAY", F.col("_registered_at"), as_of_ts).cast("int")).alias("days_since_registration"),
     )
-    all_models = log.select("model_name").distinct()
-    out = all_models.join(out, "model_name", "left")
     return out.withColumn(
         "due",
         (F.coalesce(F.col("drift_due"), F.lit(False)) | F.coalesce(F.col("quality_due"), F.lit(False)))

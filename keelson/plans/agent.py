@@ -223,21 +223,25 @@ def evaluate_agent_runs(spark: SparkSession, tables_dir: str, question_id: str |
             raise ValueError("no evaluation questions selected")
     answered = write_table(evals.answered_questions(raw, items), f"{root}/answered")
     write_table(evals.build_judge_prompts(answered), f"{root}/judge_prompts")
-    # One task per run writes that run's folder, so each run gets one result file.
-    records = evals.result_records(evals.grade_questions(raw, judge, items, answered=answered)).repartition("run_id")
-    results = write_table(records, f"{root}/results", partition_by="run_id")
-    results.repartition("run_id").write.partitionBy("run_id").json(f"{root}/result_files")
-    flat = results.select(
-        "run_id", "eval_timestamp", "overall_score", "tool_correct", "passed",
-        F.try_variant_get("agent_response", "$.error", "string").alias("agent_error"))
-    return write_table(evals.suite_verdict(flat), f"{root}/verdicts")
+    # All rows of a run lie in one task, so each run gets one result file. Both layouts and the
+    # verdicts come from these tasks' rows; nothing reads the run folders back.
+    results = evals.grade_questions(raw, judge, items, answered=answered).repartition("run_id").persist()
+    try:
+        records = evals.result_records(results)
+        records.write.partitionBy("run_id").parquet(f"{root}/results")
+        records.write.partitionBy("run_id").json(f"{root}/result_files")
+        return write_table(evals.suite_verdict(results), f"{root}/verdicts")
+    finally:
+        results.unpersist()
 
 
 def agent_monitoring_alerts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every fired agent alert: error-rate and latency windows, credit days, low-scoring runs."""
-    history = _history(spark, tables_dir)
-    credits = usage.daily_credit_alert(usage.daily_credits(usage.agent_queries(history)))
+    measures = ["start_time", "total_elapsed_time", "credits_used_cloud_services", "error_code"]
+    # The long query texts are searched once; the alerts share what that finds.
+    agent = write_table(usage.agent_queries(_history(spark, tables_dir)).select(*measures), new_table_path(spark, "agent_queries"))
     return usage.agent_monitoring_alerts(
-        usage.error_rate_alert(history), usage.latency_alert(history), credits,
+        usage.error_rate_alert(agent, pattern=None), usage.latency_alert(agent, pattern=None),
+        usage.daily_credit_alert(usage.daily_credits(agent)),
         usage.eval_score_alert(graded(spark, tables_dir)),
     )

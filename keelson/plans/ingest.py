@@ -203,14 +203,15 @@ def refresh_customer_mart(spark: SparkSession, tables_dir: str, stored_as_of: st
 def refresh_mart(stored: DataFrame, customers: DataFrame, orders: DataFrame, as_of, lookback_hours: int,
                  output_path: str) -> DataFrame:
     cutoff = changes.lookback_cutoff(as_of, lookback_hours)
-    selected = changes.recent_keys(orders, "order_date", cutoff).unionByName(
+    spark = stored.sparkSession
+    selected = write_table(changes.recent_keys(orders, "order_date", cutoff).unionByName(
         changes.recent_keys(stored, "last_order_date", cutoff)
-    ).distinct()
-    fresh = marts.build_customer_mart(
+    ).distinct(), new_table_path(spark, "recent_customers"))
+    fresh = write_table(marts.build_customer_mart(
         customers.join(selected, "customer_id", "left_semi"),
         orders.join(selected, "customer_id", "left_semi"),
         as_of,
-    )
+    ), new_table_path(spark, "recomputed_customers"))
     return write_table(changes.incremental_mart(stored, fresh, selected), output_path)
 
 

@@ -187,7 +187,11 @@ def rollback_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rollback_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    return models.rollback_target(t.model_registry, exact_health(spark, tables_dir))
+    # Percentiles are only worked out for the days that count: the latest one of each version.
+    days = write_table(models.latest_days(t.model_prediction_log), new_table_path(spark, "latest_model_days"))
+    recent = t.model_prediction_log.withColumn("event_day", F.col("event_ts").cast("date")).join(
+        days, ["event_day", "model_name", "model_version"], "left_semi")
+    return models.rollback_target(t.model_registry, models.model_health_daily(recent, exact_p95=True))
 
 
 def retraining_due(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, environment: str = "prod") -> DataFrame:

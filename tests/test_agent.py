@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from keelson.operators import evals
+from keelson.operators import evals, usage
 from keelson.plans import agent as jobs
+from keelson.sources import TableSet
 from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
@@ -128,6 +131,23 @@ def test_agent_alert_kinds(spark, tables_dir):
     assert kinds <= {"error_rate", "latency", "daily_credits", "eval_score"}
 
 
+def test_agent_alerts_are_those_of_the_single_jobs(spark, tables_dir):
+    fired = Counter(r.kind for r in jobs.agent_monitoring_alerts(spark, tables_dir).select("kind").collect())
+    history = TableSet(spark, tables_dir).query_history
+    credits = usage.daily_credit_alert(usage.daily_credits(usage.agent_queries(history)))
+    single = {"error_rate": jobs.error_rate_alert(spark, tables_dir), "latency": jobs.latency_alert(spark, tables_dir),
+              "daily_credits": credits, "eval_score": jobs.eval_score_alert(spark, tables_dir)}
+    assert fired and fired == Counter({kind: n for kind, df in single.items() if (n := df.count())})
+
+
+def test_each_run_gets_one_result_file(spark, tables_dir, tmp_path):
+    verdicts = jobs.evaluate_agent_runs(spark, tables_dir, output_root=str(tmp_path / "runs")).collect()
+    files = Counter(unquote(p.parent.name.removeprefix("run_id=")) for p in (tmp_path / "runs" / "result_files").glob("*/*.json"))
+    assert files == Counter(v.run_id for v in verdicts)
+    saved = spark.read.option("basePath", str(tmp_path / "runs" / "results")).parquet(str(tmp_path / "runs" / "results"))
+    assert saved.count() == sum(v.questions for v in verdicts)
+
+
 # Made-up replies of the agent, each with the answer text and tools that it means.
 REPLIES = [
     (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"Hel"},{"type":"text","text":"lo"}]}}]}', "Hello", []),
