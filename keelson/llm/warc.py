@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.token_files import open_folder
@@ -155,10 +155,16 @@ def convert_archives(archives: DataFrame, folder: str, id_header: str = "X-Docum
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (a for b in batches for a in b["archive"].to_pylist()):
+            held: dict[str, tuple[int, int]] = {}
             with open_archive(archive) as stream:
-                rows = [(document, payload_digest(r.payload)) for document, r in numbered(read_arc(stream), archive, id_header) if r.http]
-            if rows:
-                yield pa.RecordBatch.from_pydict({"archive": [archive] * len(rows), "document": [r[0] for r in rows], "digest": [r[1] for r in rows]})
+                for document, record in numbered(read_arc(stream), archive, id_header):
+                    if record.http:
+                        digest = payload_digest(record.payload)
+                        low, high = held.get(digest, (document, document))
+                        held[digest] = min(low, document), max(high, document)
+            if held:
+                low, high = zip(*held.values())
+                yield pa.RecordBatch.from_pydict({"archive": [archive] * len(held), "digest": list(held), "low": low, "high": high})
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +180,9 @@ def convert_archives(archives: DataFrame, folder: str, id_header: str = "X-Docum
                         out.write(warc_record(record, document, digest, None if original == document else original))
                 yield pa.RecordBatch.from_pydict({"archive": [path]})
 
-    found = archives.select("archive").mapInArrow(index, "archive string, document long, digest string")
     # One row for each archive and payload, however many documents share the payload.
-    held = found.groupBy("archive", "digest").agg(F.min("document").alias("low"), F.max("document").alias("high"))
-    first = held.groupBy("digest").agg(F.min("low").alias("original"))
-    repeated = held.join(first, "digest").filter("high > original")
+    found = archives.select("archive").mapInArrow(index, "archive string, digest string, low long, high long")
+    repeated = found.withColumn("original", F.min("low").over(Window.partitionBy("digest"))).filter("high > original")
     listed = repeated.groupBy("archive").agg(F.map_from_entries(F.collect_list(F.struct("digest", "original"))).alias("originals"))
     one_each = archives.select("archive").join(listed, "archive", "left").repartition(max(1, archives.count()))
     return one_each.mapInArrow(convert, "archive string")
