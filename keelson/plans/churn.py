@@ -5,7 +5,7 @@ Features are computed per (customer, snapshot day) for snapshot days every
 ``window_days / every_days`` snapshots for the trailing-window features and the
 snapshots in the 30 days before it for the label. So the work is a bounded expansion
 of the orders (never customers x days) followed by one aggregation keyed by
-(customer, day), which combines partially on each map task.
+(customer, day), in tasks that each hold all orders of their customers.
 
 The label is churn: no order in the 30 days after the snapshot. Only customers with
 an order in the trailing window are scored. The model (logistic regression) trains on
@@ -16,6 +16,7 @@ registered as a new, inactive ``churn_risk`` version with those metrics.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -30,24 +31,33 @@ from keelson.sources import TableSet, new_table_path, write_table
 
 FEATURES = ("recency_days", "orders_90d", "value_90d", "cancelled_90d", "returned_90d", "tenure_days")
 HORIZON_DAYS = 30
+# Orders whose snapshot rows one task adds up in memory (about 20 rows of 100 to 200 bytes each at most).
+TASK_ORDERS = 100_000
 
 
 def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end: str,
                        every_days: int = 7, window_days: int = 90) -> DataFrame:
     """Features and churn label per (customer, snapshot day) with an order in the trailing window.
 
-    Orders are first reduced per (customer, first and last snapshot that sees them):
-    at most two groups per customer and snapshot period, so a customer with many orders
-    costs a handful of rows before the expansion, not one row per order and snapshot.
+    Orders are first reduced per customer and the snapshots that they count for: at most three
+    groups per customer and snapshot period, so a customer with many orders costs a handful of rows
+    before the expansion, not one row per order and snapshot. Tasks get about ``TASK_ORDERS`` orders
+    each, so that the snapshot rows that one task keeps in memory don't grow with the table.
     """
     o = orders.filter(F.col("order_date").isNotNull() & (F.col("order_date") <= date_lit(end)))
+    tasks = max(1, math.ceil(o.count() / TASK_ORDERS))
     offset = F.datediff("order_date", date_lit(origin))
     every = F.lit(every_days)
-    # Snapshot k sees an order in its window when order_date <= day(k) < order_date + window_days.
-    grouped = o.groupBy(
-        "customer_id",
-        F.greatest(F.ceil(offset / every).cast("int"), F.lit(0)).alias("k_first"),
-        F.floor((offset + F.lit(window_days - 1)) / every).cast("int").alias("k_last"),
+    last_snapshot = F.floor(F.datediff(F.date_sub(date_lit(end), HORIZON_DAYS), date_lit(origin)) / every).cast("int")
+    # Snapshot k sees an order in its window when order_date <= day(k) < order_date + window_days,
+    # and as a future order (not churned) when day(k) < order_date <= day(k) + horizon.
+    grouped = o.select(
+        "customer_id", "order_date", "total_amount", "status",
+        F.greatest(F.ceil((offset - F.lit(HORIZON_DAYS)) / every).cast("int"), F.lit(0)).alias("k_future"),
+        F.ceil(offset / every).cast("int").alias("k_first"),
+        F.least(F.floor((offset + F.lit(window_days - 1)) / every).cast("int"), last_snapshot).alias("k_last"),
+    ).filter("k_future <= k_last").repartition(tasks, "customer_id", "k_future", "k_first", "k_last").groupBy(
+        "customer_id", "k_future", "k_first", "k_last"
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("total_amount").alias("value"),
@@ -55,42 +65,27 @@ def customer_snapshots(customers: DataFrame, orders: DataFrame, origin: str, end
         F.count_if(F.col("status") == "RETURNED").alias("returned"),
         F.max("order_date").alias("last_date"),
     )
-    last_snapshot = F.floor(F.datediff(F.date_sub(date_lit(end), HORIZON_DAYS), date_lit(origin)) / every).cast("int")
-    within = grouped.filter((F.col("k_last") >= F.col("k_first")) & (F.col("k_first") <= last_snapshot)).select(
-        "*", F.explode(F.sequence("k_first", F.least("k_last", last_snapshot))).alias("k")
-    ).filter((F.col("k") >= F.col("k_first")) & (F.col("k") >= 0))
-    feats = within.withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days)).groupBy(
-        "customer_id", "snapshot_day"
-    ).agg(
-        F.min(F.datediff("snapshot_day", "last_date")).alias("recency_days"),
-        F.sum("n").alias("orders_90d"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("value_90d"),
-        F.sum("cancelled").alias("cancelled_90d"),
-        F.sum("returned").alias("returned_90d"),
-    )
-    # Snapshot k sees a future order (not churned) when day(k) < order_date <= day(k) + horizon.
-    future = o.select(
-        "customer_id",
-        F.greatest(F.ceil((offset - F.lit(HORIZON_DAYS)) / every).cast("int"), F.lit(0)).alias("k_first"),
-        (F.ceil(offset / every).cast("int") - 1).alias("k_last"),
-    ).distinct().filter(F.col("k_last") >= F.col("k_first")).select(
-        "customer_id", F.explode(F.sequence("k_first", "k_last")).alias("k")
-    ).select(
-        "customer_id", F.date_add(date_lit(origin), F.col("k") * every_days).alias("snapshot_day")
-    ).distinct().withColumn("_active_next", F.lit(True))
-    since = customers.groupBy("customer_id").agg(F.min("created_at").alias("_created_at"))
+    # Dealt out like the orders: else a join would deal the orders out again, to fewer and larger tasks.
+    since = customers.repartition(tasks, "customer_id").groupBy("customer_id").agg(F.min("created_at").alias("_created_at"))
+    seen = F.col("k") >= F.col("k_first")
+    # All groups of a customer lie in one task, which expands and adds them up without a further shuffle.
     return (
-        feats.join(future, ["customer_id", "snapshot_day"], "left")
-        .join(since, "customer_id", "left")
+        grouped.repartition(tasks, "customer_id").join(since, "customer_id", "left")
+        .select("*", F.explode(F.sequence("k_future", "k_last")).alias("k"))
+        .withColumn("snapshot_day", F.date_add(date_lit(origin), F.col("k") * every_days))
+        .groupBy("customer_id", "snapshot_day").agg(
+            F.min(F.when(seen, F.datediff("snapshot_day", "last_date"))).cast("int").alias("recency_days"),
+            F.sum(F.when(seen, F.col("n"))).alias("orders_90d"),
+            F.coalesce(F.sum(F.when(seen, F.col("value"))), F.lit(0)).cast("double").alias("value_90d"),
+            F.sum(F.when(seen, F.col("cancelled"))).alias("cancelled_90d"),
+            F.sum(F.when(seen, F.col("returned"))).alias("returned_90d"),
+            F.min("_created_at").alias("_created_at"),
+            F.when(F.max(~seen), F.lit(0.0)).otherwise(F.lit(1.0)).alias("label"),
+        ).filter(F.col("orders_90d").isNotNull())
         .select(
-            "customer_id", "snapshot_day",
-            F.col("recency_days").cast("int").alias("recency_days"),
-            F.col("orders_90d").cast("bigint").alias("orders_90d"),
-            "value_90d",
-            F.col("cancelled_90d").cast("bigint").alias("cancelled_90d"),
-            F.col("returned_90d").cast("bigint").alias("returned_90d"),
+            "customer_id", "snapshot_day", *FEATURES[:-1],
             F.coalesce(F.datediff("snapshot_day", F.col("_created_at").cast("date")), F.lit(0)).cast("double").alias("tenure_days"),
-            F.when(F.col("_active_next"), F.lit(0.0)).otherwise(F.lit(1.0)).alias("label"),
+            "label",
         )
     )
 

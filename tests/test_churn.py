@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import cleanse
@@ -26,6 +27,22 @@ def test_snapshot_features_match_direct_counts(spark, tables_dir):
     assert all((lbl == 0.0) == (cid in active) for cid, lbl in labels.items())
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_tasks_hold_a_bounded_number_of_orders(spark, tables_dir, monkeypatch, threshold):
+    t = TableSet(spark, tables_dir)
+    orders = cleanse.load_orders(t.orders_raw)
+    dated = orders.filter("order_date <= DATE '2025-01-01'").count()
+    monkeypatch.setattr(churn, "TASK_ORDERS", 500)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        snapshots = churn.customer_snapshots(t.customers, orders, "2023-01-02", "2025-01-01")
+        tasks = snapshots.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tasks > 0.9 * dated / 500
+
+
 def test_model_beats_chance_on_held_out_snapshots(spark, tables_dir):
     registry = churn.train_churn_risk_model(spark, tables_dir)
     row = registry.filter("registered_by = 'churn_trainer'").first()
