@@ -49,3 +49,12 @@ def test_model_beats_chance_on_held_out_snapshots(spark, tables_dir):
     metrics = json.loads(row.metrics)
     assert row.is_active is False and metrics["test_rows"] > 0
     assert metrics["auc_roc"] > 0.6
+
+
+def test_every_active_customer_is_scored_from_few_orders_a_task(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(churn, "TASK_ORDERS", 5000)
+    scores = churn.customer_churn_scores(spark, tables_dir).collect()
+    t = TableSet(spark, tables_dir)
+    active = churn.current_features(t.customers, cleanse.load_orders(t.orders_raw), "2025-01-01").select("customer_id").collect()
+    assert sorted(r.customer_id for r in scores) == sorted(r.customer_id for r in active)
+    assert all(0 <= r.churn_probability <= 1 and r.risk_band in ("low", "medium", "high") for r in scores)
