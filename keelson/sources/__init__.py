@@ -3,9 +3,11 @@
 from keelson.sources.published import last_publication, publish_table, read_published
 from keelson.sources.sinks import (
     clustered,
+    mounted_folder,
     new_table_path,
     shared_dir,
     write_clustered,
+    write_json_by_key,
     write_table,
 )
 from keelson.sources.stages import read_csv_stage, read_json_stage, write_json_lines
@@ -15,6 +17,7 @@ __all__ = [
     "TableSet",
     "clustered",
     "last_publication",
+    "mounted_folder",
     "new_table_path",
     "publish_table",
     "read_csv_stage",
@@ -23,6 +26,7 @@ __all__ = [
     "read_table",
     "shared_dir",
     "write_clustered",
+    "write_json_by_key",
     "write_json_lines",
     "write_table",
 ]

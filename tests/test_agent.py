@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import evals, usage
 from keelson.plans import agent as jobs
-from keelson.sources import TableSet
+from keelson.sources import TableSet, write_json_by_key
 from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
@@ -148,6 +148,29 @@ def test_each_run_gets_one_result_file(spark, tables_dir, tmp_path):
     assert saved.count() == sum(v.questions for v in verdicts)
 
 
+def test_result_files_written_by_tasks_equal_those_of_the_table_writer(spark, tmp_path):
+    # Made-up run ids with characters that folder names escape.
+    runs = ["plain", "a/b:c=d%20 é", "", None, "0001", "{x}[y]^'\"?*#\\"]
+    rows = [(run, f"q{i}", f"line\nof {run}", [i], None) for run in runs for i in range(3)]
+    df = spark.createDataFrame(rows, "run_id string, question_id string, reply string, doc array<int>, error string")
+    df = df.withColumn("doc", F.parse_json(F.to_json("doc"))).repartition(4, "run_id").persist()
+    direct, plain = tmp_path / "direct files", tmp_path / "plain"
+    write_json_by_key(df, str(direct), "run_id", str(direct))
+    write_json_by_key(df, str(plain), "run_id")
+    found, expected = ({p.name: (len(files := list(p.glob("*.json"))), sorted("".join(f.read_text("utf-8") for f in files).splitlines()))
+                        for p in folder.glob("run_id=*")} for folder in (direct, plain))
+    df.unpersist()
+    assert found == expected and len(found) == 5
+    # Spark's writer leaves a checksum beside each file; these files are the tasks' own.
+    assert not list(direct.glob("*/.*")) and (direct / "_SUCCESS").exists()
+
+
+def test_run_files_on_a_shared_disk_are_written_by_the_tasks(spark, tables_dir, tmp_path):
+    jobs.evaluate_agent_runs(spark, tables_dir, output_root=str(tmp_path / "some runs"))
+    files = tmp_path / "some runs" / "result_files"
+    assert list(files.glob("*/*.json")) and not list(files.glob("*/.*.crc"))
+
+
 # Made-up replies of the agent, each with the answer text and tools that it means.
 REPLIES = [
     (200, 'data: {"choices":[{"delta":{"content":[{"type":"text","text":"Hel"},{"type":"text","text":"lo"}]}}]}', "Hello", []),
