@@ -30,7 +30,13 @@ GROUP_BYTES = 1 << 20
 """Texts are encoded in groups of about this many bytes, which bounds a task's memory."""
 
 REMEMBERED_WORDS = 400_000
-"""A worker remembers the ids of about this many distinct words, then starts afresh."""
+"""A worker remembers the ids of about this many distinct words, or ten times as many ids, then starts afresh."""
+
+WORD_GROUP_BYTES = 1 << 19
+"""Texts are split into words in groups of about this many bytes: the arrays for it take some 40 times as much."""
+
+WORDS_AT_ONCE = 4096
+"""New words are encoded in blocks, as the library's results take far more memory than the ids in them."""
 
 
 def byte_characters() -> list[str]:
@@ -140,35 +146,39 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.begins, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        self.places.update(zip(hashes, range(len(self.lengths), len(self.lengths) + len(ids))))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.int32)])
+        self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.int32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words; their hashes come in ascending order, and all are kept so."""
+        found, lengths = [self.ids], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words[at: at + WORDS_AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, ids)
+            found.append(np.fromiter(chain.from_iterable(ids), dtype=np.int32))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum([0, *lengths[:-1]]))
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.ids = np.concatenate(found)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(position of the first text, where the ids of each text begin and their end, ids) for groups of texts."""
-        for at, data, offsets in byte_groups(texts):
+        for at, data, offsets in byte_groups(texts, WORD_GROUP_BYTES):
             begins = np.zeros(len(data) + 1, dtype=bool)
             begins[offsets], begins[word_cuts(data)], begins[-1] = True, True, False
             start = np.flatnonzero(begins)
             end = np.append(start[1:], len(data))[: len(start)]
             hashes, sample, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-            if len(self.places) > REMEMBERED_WORDS:
+            if len(self.hashes) > REMEMBERED_WORDS or len(self.ids) > 10 * REMEMBERED_WORDS:
                 self.forget()
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self.places]
-            spans = zip(start[sample[new]].tolist(), end[sample[new]].tolist()) if new else ()
-            raw = data.tobytes()
-            self.learn([hashes[i] for i in new], [raw[a:b].decode("utf-8") for a, b in spans])
-            word = np.fromiter(map(self.places.__getitem__, hashes), dtype=np.int64, count=len(hashes))[which]
+            new = np.flatnonzero(np.searchsorted(self.hashes, hashes) == np.searchsorted(self.hashes, hashes, side="right"))
+            if len(new):
+                raw = data.tobytes()
+                self.learn(hashes[new], [raw[a:b].decode("utf-8") for a, b in zip(start[sample[new]].tolist(), end[sample[new]].tolist())])
+            word = np.searchsorted(self.hashes, hashes)[which]
             places, counts = self.begins[word], self.lengths[word]
-            ends = np.concatenate([[0], np.cumsum(counts)])
+            ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
             yield at, ends[np.searchsorted(start, offsets)], self.ids[np.arange(ends[-1]) + np.repeat(places - ends[:-1], counts)]
 
 

@@ -4,14 +4,16 @@ import base64
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 from keelson.llm import queries
-from keelson.llm.bpe import decode_tokens, encode_texts, load_tokenizer
+from keelson.llm.bpe import WordEncoder, decode_tokens, encode_texts, load_tokenizer
 from keelson.llm.decontamination import find_items, least_edits
 from keelson.llm.language import identify_language, language_profiles
 from keelson.llm.license_scan import known_notices, scan_licenses
@@ -42,6 +44,21 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, tables_dir):
         assert bytes(r.decoded).decode() == (r.same or "")
 
 
+def test_encoding_many_distinct_words_takes_little_memory():
+    encoder = WordEncoder(load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, 300_000, 1000)]  # made-up words
+    tracemalloc.start()
+    try:
+        found = [ids[a:b].tolist() for _, bounds, ids in encoder.encode(pa.array(texts[:1])) for a, b in zip(bounds, bounds[1:])]
+        for _ in encoder.encode(pa.array(texts[1:])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids]
+    assert peak < 60 << 20
+
+
 def test_token_files_hold_the_ids_of_every_document_in_order(spark, tables_dir):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     library.encode_special_tokens = True
